@@ -86,7 +86,9 @@ def _static_verdict() -> Column:
 
 def enrollment_verdicts(snap: Snapshot, requests: DataFrame) -> DataFrame:
     """Judge each (request_id, student_id, section_id) alone against the snapshot."""
-    df = _static_checks(snap, requests.select("request_id", "student_id", "section_id"))
+    checkpoint_dir(snap.spark)
+    req = requests.select("request_id", "student_id", "section_id").checkpoint()
+    df = _static_checks(snap, req)
     verdict = (_static_verdict()
                .when(F.col("left_capacity") <= 0, F.lit("COURSE_IS_FULL"))
                .otherwise(F.lit("SUCCESS")))
@@ -171,13 +173,14 @@ def enroll_batch(snap: Snapshot, requests: DataFrame, max_rounds: int = 10_000)
     """
     spark = snap.spark
     checkpoint_dir(spark)
-    req = requests.select("request_id", "seq", "student_id", "section_id")
+    req = requests.select("request_id", "seq", "student_id", "section_id").checkpoint()
     checked = _static_checks(snap, req).withColumn("verdict", _static_verdict()).checkpoint()
     final = checked.filter(F.col("verdict").isNotNull())
     pending = checked.filter(F.col("verdict").isNull()).drop("verdict")
     rivals = _rivals(pending, snap).checkpoint()
     state = pending.select("request_id", "seq", "student_id", "section_id", "left_capacity",
                            F.lit(None).cast("string").alias("verdict")).checkpoint()
+    bounds = ordered.order_bounds(state, "seq")
     rounds = 0
     while True:
         open_count = state.filter(F.col("verdict").isNull()).count()
@@ -195,7 +198,8 @@ def enroll_batch(snap: Snapshot, requests: DataFrame, max_rounds: int = 10_000)
                             F.max(F.when(F.col("rv").isNull(), 1)).alias("rival_open")))
         flagged = state.withColumn("_acc", (F.col("verdict") == "SUCCESS").cast("int")) \
             .withColumn("_open", F.col("verdict").isNull().cast("int"))
-        counted = ordered.running_counts(flagged, "section_id", "seq", ["_acc", "_open"])
+        counted = ordered.running_counts(flagged, "section_id", "seq", ["_acc", "_open"],
+                                         bounds=bounds)
         decided = (counted.join(rival_state, "request_id", "left")
                    .withColumn("verdict", F.coalesce(
                        F.col("verdict"),
@@ -223,6 +227,15 @@ def enroll_batch(snap: Snapshot, requests: DataFrame, max_rounds: int = 10_000)
     return BatchResult(verdicts=verdicts, snapshot=new_snap, rounds=rounds)
 
 
+def write_batch(result: BatchResult, folder: str) -> None:
+    """Write the verdicts and the changed tables (enrollment, section) of a batch."""
+    from registrar.sources.snapshot_io import write_table
+
+    write_table(result.verdicts, folder, "verdicts")
+    write_table(result.snapshot.enrollment, folder, "enrollment")
+    write_table(result.snapshot.section, folder, "section")
+
+
 # --- drops and grades ------------------------------------------------------------------
 
 
