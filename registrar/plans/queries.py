@@ -424,3 +424,23 @@ def remove_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = (v.exports.users.select("id")
            .unionByName(v.exports.registration_requests.select(F.col("student_id").alias("id"))))
     return R.user_counts(v.snapshot, ids)
+
+
+def prune_prerequisites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retire the courses that have no section and rewrite the other trees.
+
+    The retired courses' own tokens go; leaves naming them become NONE tokens,
+    which drop out of their operator when the tree is evaluated.  Returns the
+    rewritten tokens with, per course, whether its tree is now met by a student
+    who has passed nothing (true only for a tree that pruned away entirely).
+    """
+    snap = _v(spark, tables_dir).snapshot
+    offered = snap.section.select(F.col("course_id").alias("id")).distinct()
+    retired = snap.course.select("id").join(offered, "id", "left_anti")
+    tokens = R.prune_prerequisites(snap.prerequisite, retired)
+    nothing = tokens.select("course_id").distinct().withColumn(
+        "student_id", F.lit(-1).cast("long"))
+    empty = spark.createDataFrame([], "student_id long, course_id string")
+    met = P.evaluate(nothing, tokens, empty).select("course_id",
+                                                    F.col("met").alias("met_with_nothing"))
+    return tokens.join(met, "course_id")
