@@ -54,7 +54,10 @@ def _static_checks(snap: Snapshot, requests: DataFrame) -> DataFrame:
                                       F.lit(True).alias("enrolled")).distinct()
     passed = G.passed_courses(snap).withColumn("passed", F.lit(True))
     trees = snap.prerequisite.select("course_id").distinct().withColumn("has_tree", F.lit(True))
-    met = prerequisites_met_for(snap, requests.select("student_id")).withColumn("met", F.lit(True))
+    asked = requests.select("student_id", "section_id").join(
+        sections.select("section_id", "course_id"), "section_id")
+    met = prerequisites_met_for(snap, requests.select("student_id"), asked).withColumn(
+        "met", F.lit(True))
     conflicts = (S.detect_conflicts(snap, requests.select("student_id", "section_id"))
                  .select("student_id", "section_id", "conflict"))
     df = (requests.join(sections, "section_id", "left")
