@@ -152,3 +152,114 @@ def test_stream_in_several_batches_equals_batch(spark, data_dir, tmp_path):
     again = ES.run(v.snapshot, source, work, max_files_per_trigger=1)
     assert again.count() == batch.count()
     assert spark.read.schema(REGISTRATION_REQUESTS).parquet(source).count() == log.count()
+
+
+def serial_log_replay(snap, requests):
+    """Enrolments, drops and grade changes one at a time, straight from the rules."""
+    sections = {r.id: r for r in snap.section.collect()}
+    courses = {r.id: r for r in snap.course.collect()}
+    seats = {sid: r.left_capacity for sid, r in sections.items()}
+    students = {r.id for r in snap.student.collect()}
+    held = {}
+    for r in snap.enrollment.collect():
+        held.setdefault(r.student_id, {})[r.section_id] = r.grade
+    tokens = {}
+    for r in snap.prerequisite.collect():
+        tokens.setdefault(r.course_id, []).append((r.pos, r.op, r.prerequisite_id))
+    classes = {}
+    for r in snap.section_class.collect():
+        classes.setdefault(r.section_id, []).append(
+            (r.day, r.week_mask, r.class_begin, r.class_end))
+
+    def clash(x, y):
+        sx, sy = sections[x], sections[y]
+        if sx.semester_id != sy.semester_id:
+            return False
+        if sx.course_id == sy.course_id:
+            return True
+        return any(a[0] == b[0] and a[1] & b[1] and a[2] <= b[3] and b[2] <= a[3]
+                   for a in classes.get(x, []) for b in classes.get(y, []))
+
+    def kind_of(text):
+        if text is None:
+            return None, None
+        if text.isascii() and text.isdigit() and len(text) <= 3 and int(text) <= 100:
+            return "MARK", int(text)
+        if text in ("PASS", "FAIL"):
+            return text, -1 if text == "PASS" else -2
+        return "INVALID", None
+
+    out = {}
+    for r in sorted(requests, key=lambda q: q.seq):
+        u, x = r.student_id, r.section_id
+        mine = held.setdefault(u, {})
+        if r.action == "ENROLL":
+            passed = {sections[s].course_id for s, g in mine.items()
+                      if g is not None and (g >= 60 or g == -1)}
+            if x not in sections:
+                v = "COURSE_NOT_FOUND"
+            elif u not in students:
+                v = "UNKNOWN_ERROR"
+            elif x in mine:
+                v = "ALREADY_ENROLLED"
+            elif sections[x].course_id in passed:
+                v = "ALREADY_PASSED"
+            elif not fold(tokens.get(sections[x].course_id, []), passed):
+                v = "PREREQUISITES_NOT_FULFILLED"
+            elif any(y != x and clash(x, y) for y in mine):
+                v = "COURSE_CONFLICT_FOUND"
+            elif seats[x] <= 0:
+                v = "COURSE_IS_FULL"
+            else:
+                v = "SUCCESS"
+                seats[x] -= 1
+                mine[x] = None
+        elif r.action == "DROP":
+            if x in mine and mine[x] is not None:
+                v = "ILLEGAL_STATE"
+            else:
+                v = "OK"
+                mine.pop(x, None)
+        else:
+            kind, code = kind_of(r.grade)
+            fits = x in sections and (
+                (kind == "MARK" and not courses[sections[x].course_id].is_pf_grading)
+                or (kind in ("PASS", "FAIL") and courses[sections[x].course_id].is_pf_grading))
+            if x in mine and fits:
+                v = "OK"
+                mine[x] = code
+            else:
+                v = "INTEGRITY_VIOLATION"
+        out[r.request_id] = v
+    return out
+
+
+def test_registration_log_equals_serial_replay(spark, data_dir, tmp_path):
+    from registrar.operators import registration_log as RL
+    from registrar.streaming import registration_log as RS
+
+    v = Validation.of(spark, os.path.join(data_dir, "sf0.001"))
+    snap = v.snapshot
+    log = v.exports.registration_requests
+    expected = serial_log_replay(snap, E.one_per_request(log, "ENROLL").select(
+        "request_id", "seq", "student_id", "section_id", "grade",
+        F.lit("ENROLL").alias("action")).unionByName(
+        E.one_per_request(log, "DROP").select("request_id", "seq", "student_id", "section_id",
+                                              "grade", F.lit("DROP").alias("action")))
+        .unionByName(E.one_per_request(log, "SET_GRADE").select(
+            "request_id", "seq", "student_id", "section_id", "grade",
+            F.lit("SET_GRADE").alias("action"))).collect())
+    got = {r.request_id: r.status for r in RL.replay(snap, log).collect()}
+    assert got == expected
+    source = str(tmp_path / "log")
+    bounds = log.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    step = (bounds.hi - bounds.lo) // 2 + 1
+    for i in range(2):
+        # Files arrive in seq order, one micro-batch each.
+        log.filter((F.col("seq") >= bounds.lo + i * step)
+                   & (F.col("seq") < bounds.lo + (i + 1) * step)) \
+            .coalesce(1).write.mode("append").parquet(source)
+    streamed = {r.request_id: r.status
+                for r in RS.run(snap, source, str(tmp_path / "work"),
+                                max_files_per_trigger=1).collect()}
+    assert streamed == expected
