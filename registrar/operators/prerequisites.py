@@ -127,22 +127,45 @@ def fold_postfix(tokens: Column) -> Column:
     return F.coalesce(F.element_at(result, -1), F.lit(True))
 
 
-def evaluate(questions: DataFrame, tokens: DataFrame, passed: DataFrame) -> DataFrame:
+# Courses whose token arrays are broadcast to the question side; above this the
+# arrays are joined by course id with a shuffle.
+DEFAULT_BROADCAST_COURSES = 500_000
+
+
+def course_token_arrays(tokens: DataFrame) -> DataFrame:
+    """(course_id, tokens array<struct<pos, op, prerequisite_id>>) in postfix order."""
+    return (tokens.groupBy("course_id")
+            .agg(F.array_sort(F.collect_list(F.struct("pos", "op", "prerequisite_id")))
+                 .alias("tokens")))
+
+
+def evaluate(questions: DataFrame, tokens: DataFrame, passed: DataFrame,
+             broadcast_courses: int = DEFAULT_BROADCAST_COURSES) -> DataFrame:
     """Answer (student_id, course_id) questions for courses that have tokens.
 
     ``passed`` holds (student_id, course_id) of passed courses.  Returns
     (student_id, course_id, met) for each question whose course has a tree.
+
+    Each question meets its course's token array (one row per course, bounded
+    by the catalogue: broadcast when a count shows it is small) and its
+    student's passed-course array (bounded by the catalogue too), and the tree
+    is folded inside the row, so the only shuffle is the one on student id.
     """
     q = questions.select("student_id", "course_id").distinct()
-    leaf_passed = passed.select("student_id", F.col("course_id").alias("prerequisite_id"),
-                                F.lit(True).alias("leaf_passed"))
-    rows = (q.join(tokens, "course_id")
-            .join(leaf_passed, ["student_id", "prerequisite_id"], "left")
+    arrays = course_token_arrays(tokens)
+    if arrays.count() <= broadcast_courses:
+        arrays = F.broadcast(arrays)
+    held = (passed.groupBy("student_id")
+            .agg(F.collect_set("course_id").alias("passed_courses")))
+    done = F.coalesce(F.col("passed_courses"), F.array().cast("array<string>"))
+
+    def valued(t: Column) -> Column:
+        return F.struct(t.getField("pos").alias("pos"), t.getField("op").alias("op"),
+                        F.when(t.getField("op") == "COURSE",
+                               F.array_contains(done, t.getField("prerequisite_id")))
+                        .alias("value"))
+
+    return (q.join(arrays, "course_id")
+            .join(held, "student_id", "left")
             .select("student_id", "course_id",
-                    F.struct("pos", "op",
-                             F.when(F.col("op") == "COURSE",
-                                    F.coalesce("leaf_passed", F.lit(False)))
-                             .alias("value")).alias("token")))
-    return (rows.groupBy("student_id", "course_id")
-            .agg(F.array_sort(F.collect_list("token")).alias("tokens"))
-            .select("student_id", "course_id", fold_postfix(F.col("tokens")).alias("met")))
+                    fold_postfix(F.transform("tokens", valued)).alias("met")))
