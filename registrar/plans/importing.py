@@ -51,6 +51,16 @@ def check_integrity(v: Validation) -> DataFrame:
     return out.distinct()
 
 
+def row_counts(**frames: DataFrame) -> DataFrame:
+    """One row with the row count of each frame, from one aggregation over tagged rows."""
+    tagged = None
+    for name, df in frames.items():
+        part = df.select(F.lit(name).alias("_of"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged.agg(*[F.count(F.when(F.col("_of") == name, 1)).cast("long").alias(name)
+                        for name in frames])
+
+
 def import_counts(v: Validation) -> DataFrame:
     """(table, accepted, refused) for every snapshot table."""
     snap = v.snapshot
@@ -58,14 +68,8 @@ def import_counts(v: Validation) -> DataFrame:
                for table, attr, _ in REFUSAL_SOURCES}
     parts = []
     for table, df in snap.tables().items():
-        accepted = df.agg(F.count(F.lit(1)).alias("accepted"))
-        if table in refused:
-            n_refused = refused[table].agg(F.count(F.lit(1)).alias("refused"))
-        else:
-            n_refused = v.exports.spark.range(1).select(F.lit(0).cast("long").alias("refused"))
-        parts.append(accepted.crossJoin(n_refused).select(
-            F.lit(table).alias("table"), F.col("accepted").cast("long"),
-            F.col("refused").cast("long")))
+        counts = row_counts(accepted=df, refused=refused.get(table, df.limit(0)))
+        parts.append(counts.select(F.lit(table).alias("table"), "accepted", "refused"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

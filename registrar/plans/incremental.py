@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions import calendar, weeks
 from registrar.operators.snapshot import Snapshot, Validation
+from registrar.plans.importing import row_counts
 from registrar.sources.exports import Exports, from_frames
 
 # Export table -> (snapshot table, key columns in the export, name column or None)
@@ -72,10 +73,6 @@ def snapshot_as_exports(snap: Snapshot) -> dict[str, DataFrame]:
     }
 
 
-def _n(df: DataFrame, alias: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("long").alias(alias))
-
-
 def incremental_import(snap: Snapshot, further: Exports) -> tuple[Snapshot, DataFrame]:
     """Load ``further`` into ``snap``; return the new snapshot and a report.
 
@@ -131,9 +128,8 @@ def incremental_import(snap: Snapshot, further: Exports) -> tuple[Snapshot, Data
         for status in status_of[table]:
             part = status.filter(F.col("status") != "OK").select(F.lit(1).alias("x"))
             refused = part if refused is None else refused.unionByName(part)
-        row = (_n(old_rows, "existing").crossJoin(_n(new, "offered"))
-               .crossJoin(_n(taken, "key_exists")).crossJoin(_n(name_taken, "name_taken"))
-               .crossJoin(_n(new_rows, "_after")).crossJoin(_n(refused, "refused"))
+        row = (row_counts(existing=old_rows, offered=new, key_exists=taken,
+                       name_taken=name_taken, _after=new_rows, refused=refused)
                .select(F.lit(table).alias("table"), "existing", "offered", "key_exists",
                        "name_taken", (F.col("_after") - F.col("existing")).alias("added"),
                        "refused"))
