@@ -317,6 +317,65 @@ QUERIES = {
         JOIN slots b ON b.section_id = h.section_id
         WHERE a.day = b.day AND (a.week_mask & b.week_mask) <> 0
           AND a.class_begin <= b.class_end AND b.class_begin <= a.class_end""",
+    "detect_conflicts": """
+        , by_course AS (
+          SELECT DISTINCT r.student_id, r.section_id
+          FROM enroll_req r JOIN held h ON h.student_id = r.student_id
+           AND h.course_id = r.course_id AND h.semester_id = r.semester_id
+          WHERE h.section_id <> r.section_id),
+        by_time AS (
+          SELECT DISTINCT r.student_id, r.section_id
+          FROM enroll_req r
+          JOIN slots a ON a.section_id = r.section_id
+          JOIN held h ON h.student_id = r.student_id AND h.semester_id = r.semester_id
+                     AND h.section_id <> r.section_id
+          JOIN slots b ON b.section_id = h.section_id
+          WHERE a.day = b.day AND (a.week_mask & b.week_mask) <> 0
+            AND a.class_begin <= b.class_end AND b.class_begin <= a.class_end)
+        SELECT r.student_id, r.section_id, c.student_id IS NOT NULL AS course_conflict,
+               t.student_id IS NOT NULL AS time_conflict,
+               c.student_id IS NOT NULL OR t.student_id IS NOT NULL AS conflict
+        FROM (SELECT DISTINCT student_id, section_id FROM enroll_req) r
+        LEFT JOIN by_course c ON c.student_id = r.student_id AND c.section_id = r.section_id
+        LEFT JOIN by_time t ON t.student_id = r.student_id AND t.section_id = r.section_id""",
+    "latest_grades": """
+        , req AS (
+          SELECT DISTINCT student_id, semester_id FROM search_requests
+          UNION SELECT DISTINCT student_id, CAST(NULL AS INTEGER) FROM search_requests),
+        asked AS (
+          SELECT student_id, semester_id,
+                 student_id IN (SELECT id FROM c_student)
+                   AND (semester_id IS NULL OR semester_id IN (SELECT id FROM c_semester))
+                   AS found
+          FROM req),
+        att AS (
+          SELECT e.student_id, e.section_id, e.grade, s.course_id, s.semester_id, m.begin_date
+          FROM c_enrollment e JOIN c_section s ON s.id = e.section_id
+          JOIN c_semester m ON m.id = s.semester_id),
+        ranked AS (
+          SELECT q.student_id, q.semester_id, q.found, a.course_id, a.section_id, a.grade,
+                 row_number() OVER (PARTITION BY q.student_id, q.semester_id, a.course_id
+                                    ORDER BY a.begin_date DESC, a.section_id DESC) AS rn
+          FROM asked q LEFT JOIN att a ON a.student_id = q.student_id AND q.found
+           AND (q.semester_id IS NULL OR a.semester_id = q.semester_id))
+        SELECT student_id, semester_id, CASE WHEN found THEN 'OK' ELSE 'NOT_FOUND' END AS status,
+               course_id, section_id,
+               CASE WHEN grade = -1 THEN 'PASS' WHEN grade = -2 THEN 'FAIL'
+                    WHEN grade >= 0 THEN 'MARK' END AS grade_kind,
+               CASE WHEN grade >= 0 THEN grade END AS mark
+        FROM ranked WHERE rn = 1""",
+    "sections_in_semester": """
+        , req AS (SELECT DISTINCT c.id AS course_id, s.id AS semester_id
+                  FROM courses c CROSS JOIN semesters s),
+        asked AS (
+          SELECT course_id, semester_id,
+                 course_id IN (SELECT id FROM c_course)
+                   AND semester_id IN (SELECT id FROM c_semester) AS found
+          FROM req)
+        SELECT q.course_id, q.semester_id, CASE WHEN q.found THEN 'OK' ELSE 'NOT_FOUND' END AS status,
+               x.id AS section_id, x.name, x.total_capacity, x.left_capacity
+        FROM asked q LEFT JOIN c_section x ON q.found AND x.course_id = q.course_id
+         AND x.semester_id = q.semester_id""",
     "semester_week": """
         , d AS (SELECT DISTINCT date FROM timetable_requests),
         hit AS (
