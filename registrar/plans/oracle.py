@@ -376,6 +376,22 @@ QUERIES = {
                x.id AS section_id, x.name, x.total_capacity, x.left_capacity
         FROM asked q LEFT JOIN c_section x ON q.found AND x.course_id = q.course_id
          AND x.semester_id = q.semester_id""",
+    "lookup_users": """
+        , everyone AS (
+          SELECT st.id, true AS is_student, st.full_name, st.enrolled_date, st.major_id,
+                 m.name AS major_name, m.department_id, d.name AS department_name
+          FROM c_student st JOIN c_major m ON m.id = st.major_id
+          JOIN c_department d ON d.id = m.department_id
+          UNION ALL
+          SELECT id, false, full_name, NULL, NULL, NULL, NULL, NULL FROM c_instructor),
+        picked AS (
+          SELECT *, row_number() OVER (PARTITION BY id ORDER BY is_student DESC) AS rn
+          FROM everyone),
+        ids AS (SELECT id FROM users UNION SELECT student_id FROM search_requests)
+        SELECT i.id AS user_id, CASE WHEN p.id IS NULL THEN 'NOT_FOUND' ELSE 'OK' END AS status,
+               p.is_student, p.full_name, p.enrolled_date, p.major_id, p.major_name,
+               p.department_id, p.department_name
+        FROM ids i LEFT JOIN picked p ON p.id = i.id AND p.rn = 1""",
     "semester_week": """
         , d AS (SELECT DISTINCT date FROM timetable_requests),
         hit AS (
