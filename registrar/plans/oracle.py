@@ -392,6 +392,25 @@ QUERIES = {
                p.is_student, p.full_name, p.enrolled_date, p.major_id, p.major_name,
                p.department_id, p.department_name
         FROM ids i LEFT JOIN picked p ON p.id = i.id AND p.rn = 1""",
+    "weekly_timetable": """
+        , hit AS (
+          SELECT t.request_id, t.student_id, t.date, s.id AS semester_id, s.begin_date,
+                 row_number() OVER (PARTITION BY t.request_id
+                                    ORDER BY s.begin_date DESC, s.id) AS rn
+          FROM timetable_requests t
+          JOIN c_semester s ON t.date BETWEEN s.begin_date AND s.end_date),
+        wk AS (
+          SELECT request_id, student_id, semester_id,
+                 CAST((date - begin_date) // 7 + 1 AS INTEGER) AS week
+          FROM hit WHERE rn = 1)
+        SELECT w.request_id, c.id AS class_id, c.day, x.full_name, i.full_name AS instructor_name,
+               c.class_begin, c.class_end, c.location
+        FROM wk w
+        JOIN c_student st ON st.id = w.student_id
+        JOIN c_enrollment e ON e.student_id = w.student_id
+        JOIN c_section x ON x.id = e.section_id AND x.semester_id = w.semester_id
+        JOIN c_class c ON c.section_id = x.id AND list_contains(c.weeks, w.week)
+        JOIN c_instructor i ON i.id = c.instructor_id""",
     "semester_week": """
         , d AS (SELECT DISTINCT date FROM timetable_requests),
         hit AS (
