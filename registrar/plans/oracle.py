@@ -411,6 +411,22 @@ QUERIES = {
         JOIN c_section x ON x.id = e.section_id AND x.semester_id = w.semester_id
         JOIN c_class c ON c.section_id = x.id AND list_contains(c.weeks, w.week)
         JOIN c_instructor i ON i.id = c.instructor_id""",
+    "blocked_sections": """
+        , asked AS (
+          SELECT DISTINCT student_id, semester_id FROM search_requests
+          WHERE student_id IN (SELECT id FROM c_student)
+            AND semester_id IN (SELECT id FROM c_semester)),
+        mine AS (
+          SELECT h.* FROM held h JOIN asked a ON a.student_id = h.student_id
+           AND a.semester_id = h.semester_id)
+        SELECT m.student_id, m.semester_id, x.id AS section_id
+        FROM mine m JOIN c_section x ON x.course_id = m.course_id AND x.semester_id = m.semester_id
+        UNION
+        SELECT m.student_id, m.semester_id, b.section_id
+        FROM mine m JOIN slots a ON a.section_id = m.section_id
+        JOIN slots b ON b.semester_id = m.semester_id AND a.day = b.day
+         AND (a.week_mask & b.week_mask) <> 0
+         AND a.class_begin <= b.class_end AND b.class_begin <= a.class_end""",
     "semester_week": """
         , d AS (SELECT DISTINCT date FROM timetable_requests),
         hit AS (
