@@ -204,19 +204,25 @@ class Validation:
 
     @cached_property
     def clean_enrollment(self) -> DataFrame:
-        return (self._ok(self.enrollments)
-                .select("student_id", "section_id", F.col("code").alias("grade")).distinct())
+        # Stored once: every job joins enrolments, and the distinct is a shuffle.
+        return self._store(self._ok(self.enrollments)
+                           .select("student_id", "section_id", F.col("code").alias("grade"))
+                           .distinct())
+
+    @cached_property
+    def named_section(self) -> DataFrame:
+        """Clean sections with their display name, stored once for every job."""
+        course = self.clean_course.select(F.col("id").alias("course_id"),
+                                          F.col("name").alias("course_name"))
+        return self._store(
+            self.clean_section.join(course, "course_id")
+            .select("id", "course_id", "semester_id", "name", "total_capacity", "left_capacity",
+                    F.concat("course_name", F.lit("["), "name", F.lit("]")).alias("full_name")))
 
     @cached_property
     def snapshot(self) -> Snapshot:
         course = self.clean_course
-        section = (self.clean_section.alias("s")
-                   .join(course.select(F.col("id").alias("course_id"),
-                                       F.col("name").alias("course_name")), "course_id")
-                   .select("id", "course_id", "semester_id", "name", "total_capacity",
-                           "left_capacity",
-                           F.concat("course_name", F.lit("["), "name", F.lit("]"))
-                           .alias("full_name")))
+        section = self.named_section
         return Snapshot(
             department=self.clean_department,
             major=self.clean_major,
