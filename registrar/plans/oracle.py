@@ -427,6 +427,23 @@ QUERIES = {
         JOIN slots b ON b.semester_id = m.semester_id AND a.day = b.day
          AND (a.week_mask & b.week_mask) <> 0
          AND a.class_begin <= b.class_end AND b.class_begin <= a.class_end""",
+    "conflict_course_names": """
+        , hits AS (
+          SELECT r.student_id, r.section_id, x.full_name
+          FROM enroll_req r
+          JOIN held h ON h.student_id = r.student_id AND h.semester_id = r.semester_id
+          JOIN c_section x ON x.id = h.section_id
+          WHERE h.course_id = r.course_id
+             OR EXISTS (SELECT 1 FROM slots a JOIN slots b ON a.day = b.day
+                          AND (a.week_mask & b.week_mask) <> 0
+                          AND a.class_begin <= b.class_end AND b.class_begin <= a.class_end
+                        WHERE a.section_id = r.section_id AND b.section_id = h.section_id))
+        SELECT r.student_id, r.section_id,
+               CASE WHEN count(h.full_name) = 0 THEN CAST([] AS VARCHAR[])
+                    ELSE list_sort(list_distinct(list(h.full_name))) END AS names
+        FROM (SELECT DISTINCT student_id, section_id FROM enroll_req) r
+        LEFT JOIN hits h ON h.student_id = r.student_id AND h.section_id = r.section_id
+        GROUP BY r.student_id, r.section_id""",
     "semester_week": """
         , d AS (SELECT DISTINCT date FROM timetable_requests),
         hit AS (
