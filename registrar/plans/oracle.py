@@ -444,6 +444,19 @@ QUERIES = {
         FROM (SELECT DISTINCT student_id, section_id FROM enroll_req) r
         LEFT JOIN hits h ON h.student_id = r.student_id AND h.section_id = r.section_id
         GROUP BY r.student_id, r.section_id""",
+    "section_conflicts": """
+        , asked AS (
+          SELECT DISTINCT x.id, x.course_id, x.semester_id
+          FROM registration_requests r JOIN c_section x ON x.id = r.section_id)
+        SELECT q.id AS section_id, o.full_name
+        FROM asked q JOIN c_section o ON o.semester_id = q.semester_id AND o.course_id = q.course_id
+        UNION
+        SELECT q.id, o.full_name
+        FROM asked q JOIN slots a ON a.section_id = q.id
+        JOIN slots b ON b.semester_id = q.semester_id AND a.day = b.day
+         AND (a.week_mask & b.week_mask) <> 0
+         AND a.class_begin <= b.class_end AND b.class_begin <= a.class_end
+        JOIN c_section o ON o.id = b.section_id""",
     "semester_week": """
         , d AS (SELECT DISTINCT date FROM timetable_requests),
         hit AS (
