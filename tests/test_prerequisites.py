@@ -59,6 +59,10 @@ def test_flatten_and_evaluate_match_recursive_evaluator(spark):
     for s, cs in students.items():
         for cid, tree in trees.items():
             assert met[(s, cid)] == truth(tree, cs), (s, cid)
+    # A catalogue too large to broadcast takes the shuffled join; answers are the same.
+    shuffled = {(r.student_id, r.course_id): r.met
+                for r in P.evaluate(questions, tokens, passed, broadcast_courses=0).collect()}
+    assert shuffled == met
 
 
 def test_pruned_leaves_drop_out(spark):
