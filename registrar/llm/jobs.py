@@ -8,7 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.llm import bpe, language_id, simhash
+from registrar.llm import bpe, html_text, language_id, mixing, quality, simhash, toxicity
+
+#: Words lie between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +51,38 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint (16 hex digits) and near-duplicate component of every document."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels.
+
+    ``held_out`` marks the third that taught nothing; ``predicted`` is 1 from a score of 0.7.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(fold(3) != 1)
+    model = toxicity.fit(docs.join(labels, "doc_id"))
+    return docs.select("doc_id", (fold(3) == 1).alias("held_out"), model.score_column(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood that each document is of good quality, and whether to keep it."""
+    docs = table(spark, folder, "documents")
+    model = quality.fit(docs, table(spark, folder, "labels"))
+    scored = docs.select("doc_id", model.score_column(F.col("text"), F.col("source"), F.col("lang")).alias("score"))
+    return scored.withColumn("keep", F.col("score") >= 0.5)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = table(spark, folder, "pages")
+    costs = html_text.learn_costs(pages)
+    texts = pages.select("page_id", "url", html_text.main_text_column(F.col("html"), costs).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes of each document, repeats counted."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("words"))
+    return mixing.mix(docs, F.col("words")).select(
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), F.col("row.source").alias("source"), "copies")
