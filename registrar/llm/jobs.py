@@ -5,10 +5,10 @@ Each job is a function of the session and the folder that holds the Parquet tabl
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from registrar.llm import bpe, html_text, language_id, mixing, quality, simhash, toxicity
+from registrar.llm import bpe, fingerprints, html_text, language_id, mixing, quality, simhash, toxicity
 
 #: Words lie between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -86,3 +86,27 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("words"))
     return mixing.mix(docs, F.col("words")).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), F.col("row.source").alias("source"), "copies")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are.
+
+    The edited text ends in the beginning of the next document (by descending id) instead of its own
+    last third.  ``near_edited`` and ``near_next`` are the likeness of a document's fingerprint to those of
+    its edited text and of the next document.
+    """
+    order = Window.partitionBy("part").orderBy("guest", F.desc("id"), "text")
+    docs = fingerprints.with_next(table(spark, folder, "documents")).withColumn("row", F.row_number().over(order)).withColumn(
+        "next", F.coalesce(F.lead("text").over(order), F.lit("")))
+    cut = F.floor(F.length("text") / 3).cast("int")
+    docs = docs.withColumn("edited", F.concat(F.expr("left(text, length(text) - int(floor(length(text) / 3)))"), F.substring("next", F.lit(1), cut)))
+    both = docs.select("part", "row", F.posexplode(F.when(F.col("guest"), F.array("text")).otherwise(F.array("text", "edited"))).alias("edition", "text"))
+    found = fingerprints.fingerprints(both, ["part", "row", "edition"]).groupBy("part", "row").agg(
+        F.first(F.when(F.col("edition") == 0, F.col("fingerprint")), ignorenulls=True).alias("own"),
+        F.first(F.when(F.col("edition") == 1, F.col("fingerprint")), ignorenulls=True).alias("changed"))
+    facts = docs.select("part", "row", "guest", "id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    rows = facts.join(found, ["part", "row"], "left").withColumn("following", F.lead("own").over(Window.partitionBy("part").orderBy("row")))
+    text = lambda c: F.coalesce(F.array_join(F.transform(c, lambda x: F.lpad(F.lower(F.hex(x)), 6, "0")), ""), F.lit(""))
+    return rows.where("not guest").select(
+        F.col("id").alias("doc_id"), "n_chars", "edited_sha256", text(F.col("own")).alias("fingerprint"), text(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"), fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"))
