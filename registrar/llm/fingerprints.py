@@ -7,6 +7,8 @@ probability equal to their generalised Jaccard similarity: the weight they share
 weight of either.  So the share of equal slots estimates how much of the two texts is the same.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,23 +17,32 @@ SLOTS = 24
 FRACTION, SIGNATURE = 32, 24
 
 
-def uniform(bits: Column, shift: int) -> Column:
-    """Number in (0, 1] from 21 bits."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND((1 << 21) - 1) + 1) / F.lit(float(1 << 21))
+def gamma_quantiles() -> list[float]:
+    """Middles of 256 equally likely ranges of the gamma distribution of shape 2."""
+    found = []
+    for k in range(256):
+        low, high = 0.0, 50.0
+        for _ in range(50):
+            middle = (low + high) / 2
+            low, high = (middle, high) if 1 - (1 + middle) * math.exp(-middle) < (k + 0.5) / 256 else (low, middle)
+        found.append(low)
+    return found
+
+
+def constants(values: list[float]) -> Column:
+    return F.split(F.lit(" ".join(f"{v:.6g}" for v in values)), " ").cast("array<double>")
 
 
-def sample(word: Column, weight: Column, slot: int) -> Column:
+def sample(word: Column, log_weight: Column, slot: int) -> Column:
     """Rank of a hashed word in a slot, with the sample's signature in the low bits."""
-    first = F.xxhash64(word, F.lit(slot))
-    second = F.xxhash64(first)
-    scale = -F.ln(uniform(first, 43) * uniform(first, 22)) + 1e-9  # gamma variables of shape 2
-    drawn = -F.ln(uniform(second, 43) * uniform(second, 22)) + 1e-9
-    offset = uniform(second, 1)
-    step = F.floor(F.ln(weight) / scale + offset)
-    rank = F.ln(drawn) - scale * (step - offset + 1)
-    whole = ((F.greatest(F.least(rank, F.lit(63.0)), F.lit(-63.0)) + 64) * float(1 << FRACTION)).cast("long")
-    signature = (first.bitwiseAND((1 << SIGNATURE) - 1) + step * 7919).bitwiseAND((1 << SIGNATURE) - 1)
-    return F.shiftleft(whole, SIGNATURE).bitwiseOR(signature)
+    bits, gammas = F.xxhash64(word, F.lit(slot)), gamma_quantiles()
+    scale = F.get(constants(gammas), F.shiftrightunsigned(bits, 56).cast("int"))
+    log_drawn = F.get(constants([math.log(g) for g in gammas]), F.shiftrightunsigned(bits, 48).bitwiseAND(255).cast("int"))
+    offset = F.shiftrightunsigned(bits, 24).bitwiseAND((1 << 24) - 1) / F.lit(float(1 << 24))
+    step = F.floor(log_weight / scale + offset)
+    rank = log_drawn - scale * (step - offset + 1)
+    signature = (bits.bitwiseAND((1 << SIGNATURE) - 1) + step * 7919).bitwiseAND((1 << SIGNATURE) - 1)
+    return F.shiftleft(((rank + 64) * float(1 << FRACTION)).cast("long"), SIGNATURE).bitwiseOR(signature)
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text", slots: int = SLOTS) -> DataFrame:
@@ -39,10 +50,13 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text", slot
 
     ``keys`` tell the rows of ``texts`` apart.  If ``texts`` is partitioned by some of them, nothing is shuffled.
     """
-    words = texts.select(*keys, F.explode(F.split(F.translate(F.lower(text_col), "\t\n\r", "   "), " ")).alias("word")).where("word <> ''")
+    text = F.col(text_col)
+    for space in "\t\n\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    words = texts.select(*keys, F.explode(F.split(text, " ")).alias("word")).where("word <> ''")
     # The last six bits of a word's hash make room for its length.
     hashed = words.select(*keys, F.xxhash64("word").bitwiseAND(~63).bitwiseOR(F.least(F.length("word"), F.lit(63)).cast("long")).alias("word"))
-    weighed = hashed.groupBy(*keys, "word").count().withColumn("weight", (F.col("count") * F.col("word").bitwiseAND(63)).cast("double"))
+    weighed = hashed.groupBy(*keys, "word").count().withColumn("weight", F.ln(F.col("count") * F.col("word").bitwiseAND(63)))
     least = weighed.groupBy(*keys).agg(*[F.min(sample(F.col("word"), F.col("weight"), k)).alias(f"slot{k}") for k in range(slots)])
     return least.select(*keys, F.array(*[F.col(f"slot{k}").bitwiseAND((1 << SIGNATURE) - 1).cast("int") for k in range(slots)]).alias("fingerprint"))
 
@@ -69,9 +83,9 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     known, steps = F.lit(ends), [1 << k for k in reversed(range(len(ends).bit_length()))]
     below = F.aggregate(F.lit(steps), F.lit(0), lambda n, step: F.when(
         (n + step <= len(ends)) & (F.get(known, n + step - 1) < F.col("at")), n + step).otherwise(n))  # binary search
-    part = F.least(below, F.lit(len(ends) - 1))
+    part = F.coalesce(F.least(below, F.lit(len(ends) - 1)), F.lit(0))
     own = F.struct(F.col("found").alias("part"), F.lit(False).alias("guest"))
     guest = F.struct(((F.col("found") + 1) % len(ends)).alias("part"), F.lit(True).alias("guest"))
     placed = rows.withColumn("found", part).withColumn("place", F.explode(
         F.when(F.get(known, F.col("found")) == F.col("at"), F.array(own, guest)).otherwise(F.array(own))))
-    return placed.select("place.*", "id", "text")
+    return placed.select("place.*", "id", "text").where("part is not null")

@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from registrar.llm import bpe, fingerprints, html_text, language_id, mixing, quality, simhash, toxicity
+from registrar.llm import bpe, fingerprints, html_text, language_id, mixing, neighbours, quality, simhash, token_shards, toxicity
+from registrar.llm.tables import stored
+from registrar.session import checkpoint_dir
 
 #: Words lie between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -110,3 +112,19 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where("not guest").select(
         F.col("id").alias("doc_id"), "n_chars", "edited_sha256", text(F.col("own")).alias("fingerprint"), text(F.col("changed")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"), fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 rows nearest to every twentieth row of the embeddings."""
+    rows = table(spark, folder, "embeddings")
+    return neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), count=20)
+
+
+def training_shards(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write all documents as byte-level token ids in training order, and list the sequences.
+
+    An id is a byte of the text in UTF-8, and 0 ends a document.  ``target`` is the folder for the
+    shards; the default is the checkpoint folder.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", F.encode("text", "UTF-8").alias("ids"))
+    return stored(token_shards.write_shards(docs, target or checkpoint_dir(spark)), "sequences")[0]
