@@ -2,8 +2,8 @@
 
 A course's prerequisite is a JSON tree of nodes ``{"@type":"Course",
 "courseID":id}`` and ``{"@type":"And"|"Or","terms":[...]}`` (only the part of
-the tag after its last dot counts).  Trees are flattened by a recursive CTE
-into one row per node, which works for any depth, and then into postfix
+the tag after its last dot counts).  Trees are flattened into one row per node
+by a small parser inside the row, and then into postfix
 tokens: a leaf is its course id; an operator with terms t1..tn gives
 post(t1), post(t2), op, post(t3), op, ..., post(tn), op.
 
@@ -14,18 +14,54 @@ answered by joins and a group-by, with no Python.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-NODE_SCHEMA = "struct<`@type`:string, courseID:string, terms:array<string>>"
+NODES = ("array<struct<path: array<int>, type: string, course_ref: string, n_terms: int, "
+         "valid: boolean>>")
 # Sorts an operator token after every token of the term it closes.
 _AFTER_SUBTREE = 2_147_483_647
 
 
-def node_type(node_json: Column) -> Column:
-    """The node tag after its last dot: Course, And, Or or anything else."""
-    return F.substring_index(F.from_json(node_json, NODE_SCHEMA).getField("@type"), ".", -1)
+def parsed_nodes(tree: Column) -> Column:
+    """Every node of a JSON tree, as an array of structs; text that isn't JSON is one bad node.
+
+    A course node needs its id as text, an operator at least one term.
+    """
+    def parse(trees: pa.Array) -> pa.Array:
+        def refuse(constant: str) -> None:
+            raise ValueError(constant)
+
+        def nodes(text: str) -> list[dict]:
+            try:
+                todo = [([], json.loads(text, parse_constant=refuse))]
+            except (ValueError, RecursionError):
+                todo = [([], None)]
+            found = []
+            while todo:
+                path, node = todo.pop()
+                node = node if isinstance(node, dict) else {}
+                tag, ref, terms = node.get("@type"), node.get("courseID"), node.get("terms")
+                kind = tag.rpartition(".")[2] if isinstance(tag, str) else None
+                ref = ref if isinstance(ref, str) else None
+                terms = terms if isinstance(terms, list) else []
+                found.append({"path": path, "type": kind, "course_ref": ref, "n_terms": len(terms),
+                              "valid": ref is not None if kind == "Course"
+                              else kind in ("And", "Or") and bool(terms)})
+                if kind in ("And", "Or"):
+                    todo += [([*path, i], term) for i, term in enumerate(terms)]
+            return found
+
+        kind = pa.list_(pa.struct([("path", pa.list_(pa.int32())), ("type", pa.string()),
+                                   ("course_ref", pa.string()), ("n_terms", pa.int32()),
+                                   ("valid", pa.bool_())]))
+        return pa.array([nodes(t) for t in trees.to_pylist()], kind)
+
+    return F.arrow_udf(parse, NODES, F.ArrowUDFType.SCALAR)(tree)
 
 
 def tree_nodes(trees: DataFrame) -> DataFrame:
@@ -35,34 +71,25 @@ def tree_nodes(trees: DataFrame) -> DataFrame:
     (course_id, path array<int>, type, course_ref, n_terms, valid), where
     ``path`` lists 0-based term positions from the root.
     """
-    spark = trees.sparkSession
-    nodes = spark.sql(
-        """
-        WITH RECURSIVE nodes(course_id, path, node) AS (
-          SELECT course_id, CAST(array() AS array<int>), prerequisite FROM {trees}
-          UNION ALL
-          SELECT n.course_id, concat(n.path, array(t.pos)), t.child
-          FROM nodes n
-          LATERAL VIEW posexplode(from_json(n.node, '{schema}').terms) t AS pos, child
-          WHERE substring_index(from_json(n.node, '{schema}').`@type`, '.', -1) IN ('And', 'Or')
-        )
-        SELECT course_id, path, node FROM nodes
-        """.replace("{schema}", NODE_SCHEMA),
-        trees=trees.select("course_id", "prerequisite"),
-    )
-    parsed = F.from_json("node", NODE_SCHEMA)
-    kind = F.substring_index(parsed.getField("@type"), ".", -1)
-    n_terms = F.size(F.coalesce(parsed.getField("terms"), F.array().cast("array<string>")))
-    return (nodes
-            .select("course_id", "path", kind.alias("type"),
-                    parsed.getField("courseID").alias("course_ref"),
-                    F.when(parsed.getField("terms").isNull(), F.lit(0)).otherwise(n_terms)
-                    .alias("n_terms"))
-            .withColumn("valid",
-                        F.coalesce(
-                            F.when(F.col("type") == "Course", F.col("course_ref").isNotNull())
-                            .when(F.col("type").isin("And", "Or"), F.col("n_terms") >= 1),
-                            F.lit(False))))
+    return (trees.select("course_id", F.explode(parsed_nodes(F.col("prerequisite"))).alias("node"))
+            .select("course_id", "node.*"))
+
+
+def without_courses(tree: Column, gone: Column) -> Column:
+    """A JSON tree without the leaves that name one of the ``gone`` ids; null if nothing is left."""
+    def prune(trees: pa.Array, gone: pa.Array) -> pa.Array:
+        def kept(node: dict, ids: set[str]) -> dict | None:
+            if "terms" not in node:
+                return None if node.get("courseID") in ids else node
+            terms = [t for t in (kept(term, ids) for term in node["terms"]) if t]
+            return {**node, "terms": terms} if terms else None
+
+        left = [kept(json.loads(t), set(ids)) if t and ids else None
+                for t, ids in zip(trees.to_pylist(), gone.to_pylist())]
+        return pa.array([json.dumps(t, ensure_ascii=False) if t else None for t in left], pa.string())
+
+    return F.when(gone.isNull(), tree).otherwise(
+        F.arrow_udf(prune, "string", F.ArrowUDFType.SCALAR)(tree, gone))
 
 
 def tree_shape(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registrar.operators.prerequisites import without_courses
 from registrar.operators.snapshot import Snapshot
 
 OK, NOT_FOUND = "OK", "NOT_FOUND"
@@ -160,10 +161,24 @@ def remove_courses(snap: Snapshot, ids: DataFrame) -> Snapshot:
     gone = _found_ids(ids, snap.course)
     sections = snap.section.join(gone.select(F.col("id").alias("course_id")), "course_id",
                                  "left_semi").select("id")
+    tokens = prune_prerequisites(snap.prerequisite, gone)
+    left = tokens.filter(F.col("op") == "COURSE").select("course_id").distinct()
     return remove_sections(snap, sections).with_tables(
-        course=_drop(snap.course, "id", gone),
+        course=_forget_prerequisites(_drop(snap.course, "id", gone), snap.prerequisite, gone),
         major_course=_drop(snap.major_course, "course_id", gone),
-        prerequisite=prune_prerequisites(snap.prerequisite, gone))
+        prerequisite=tokens.join(left, "course_id", "left_semi"))
+
+
+def _forget_prerequisites(course: DataFrame, tokens: DataFrame, gone: DataFrame) -> DataFrame:
+    """Courses whose stored trees name none of the ``gone`` ones; an emptied tree becomes null."""
+    if "prerequisite" not in course.columns:
+        return course
+    leaves = gone.select(F.col("id").alias("prerequisite_id"))
+    named = (tokens.join(leaves, "prerequisite_id", "left_semi").groupBy(F.col("course_id").alias("id"))
+             .agg(F.collect_set("prerequisite_id").alias("_gone")))
+    return (course.join(named, "id", "left")
+            .withColumn("prerequisite", without_courses(F.col("prerequisite"), F.col("_gone")))
+            .select(course.columns))
 
 
 def remove_users(snap: Snapshot, ids: DataFrame) -> Snapshot:

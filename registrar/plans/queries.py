@@ -10,6 +10,8 @@ lookups, so every job grows with the data it is given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ from registrar.operators import removal as R
 from registrar.operators import schedule as S
 from registrar.operators import search as Q
 from registrar.operators import validate as V
-from registrar.operators.snapshot import Validation
+from registrar.operators.snapshot import Snapshot, Validation
+from registrar.session import checkpoint_dir
+from registrar.sources.snapshot_io import write_table
 
 
 def _v(spark: SparkSession, tables_dir: str) -> Validation:
@@ -348,81 +352,132 @@ def allocate_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.allocate_seats(v.snapshot, _enroll_rows(v))
 
 
-def enroll_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdicts of the whole enrolment log applied in arrival order."""
+def _write_changed(snap: Snapshot, tables: list[str], target: str | None) -> None:
+    """Write the changed tables to ``target``, or to a new folder beside the checkpoints."""
+    folder = target or f"{checkpoint_dir(snap.spark).rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+    for name in tables:
+        write_table(getattr(snap, name), folder, name)
+
+
+def enroll_batch(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Verdicts of the whole enrolment log applied in arrival order.
+
+    Writes the enrolments and sections that the log leaves behind to ``target``.
+    """
     v = _v(spark, tables_dir)
-    return E.enroll_batch(v.snapshot, _enroll_rows(v)).verdicts.select("request_id", "seq",
-                                                                       "verdict")
+    result = E.enroll_batch(v.snapshot, _enroll_rows(v))
+    _write_changed(result.snapshot, ["enrollment", "section"], target)
+    return result.verdicts.select("request_id", "seq", "verdict")
 
 
-def drop_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of every drop request against the snapshot."""
+def drop_courses(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Outcome of every drop request; writes the enrolments that remain to ``target``."""
     v = _v(spark, tables_dir)
-    return E.drop_courses(v.snapshot, E.one_per_request(v.exports.registration_requests,
-                                                        E.DROP))[0]
+    outcome, after = E.drop_courses(v.snapshot, E.one_per_request(v.exports.registration_requests,
+                                                                  E.DROP))
+    _write_changed(after, ["enrollment"], target)
+    return outcome
 
 
-def set_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of every grade change against the snapshot."""
+def set_grades(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Outcome of every grade change; writes the enrolments with their new grades to ``target``."""
     v = _v(spark, tables_dir)
-    return E.set_grades(v.snapshot, E.one_per_request(v.exports.registration_requests,
-                                                      E.SET_GRADE))[0]
+    outcome, after = E.set_grades(v.snapshot, E.one_per_request(v.exports.registration_requests,
+                                                                E.SET_GRADE))
+    _write_changed(after, ["enrollment"], target)
+    return outcome
 
 
 # --- removals ----------------------------------------------------------------------------
 
-def remove_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What removing each exported or referenced department would take with it."""
+def remove_departments(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """What removing each exported or referenced department would take with it.
+
+    Removes them all together and writes the changed tables to ``target``.
+    """
     v = _v(spark, tables_dir)
     ids = (v.exports.departments.select("id")
            .unionByName(v.exports.majors.select(F.col("department_id").alias("id"))))
-    return R.department_counts(v.snapshot, ids.select(F.col("id").cast("long").alias("id")))
+    ids = ids.select(F.col("id").cast("long").alias("id"))
+    _write_changed(R.remove_departments(v.snapshot, ids),
+                   ["department", "major", "major_course", "student", "enrollment"], target)
+    return R.department_counts(v.snapshot, ids)
 
 
-def remove_majors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What removing each exported or referenced major would take with it."""
+def remove_majors(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """What removing each exported or referenced major would take with it.
+
+    Removes them all together and writes the changed tables to ``target``.
+    """
     v = _v(spark, tables_dir)
     ids = (v.exports.majors.select("id")
            .unionByName(v.exports.users.select(F.col("major_id").alias("id")))
            .filter(F.col("id").isNotNull()))
-    return R.major_counts(v.snapshot, ids.select(F.col("id").cast("long").alias("id")))
+    ids = ids.select(F.col("id").cast("long").alias("id"))
+    _write_changed(R.remove_majors(v.snapshot, ids),
+                   ["major", "major_course", "student", "enrollment"], target)
+    return R.major_counts(v.snapshot, ids)
 
 
-def remove_semesters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What removing each exported or referenced semester would take with it."""
+def remove_semesters(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """What removing each exported or referenced semester would take with it.
+
+    Removes them all together and writes the changed tables to ``target``.
+    """
     v = _v(spark, tables_dir)
     ids = (v.exports.semesters.select("id")
            .unionByName(v.exports.course_sections.select(F.col("semester_id").alias("id"))))
-    return R.semester_counts(v.snapshot, ids.select(F.col("id").cast("long").alias("id")))
+    ids = ids.select(F.col("id").cast("long").alias("id"))
+    _write_changed(R.remove_semesters(v.snapshot, ids),
+                   ["semester", "section", "section_class", "enrollment"], target)
+    return R.semester_counts(v.snapshot, ids)
 
 
-def remove_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What removing each exported or referenced course would take with it."""
+def remove_courses(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """What removing each exported or referenced course would take with it.
+
+    Removes them all together and writes the changed tables to ``target``.
+    """
     v = _v(spark, tables_dir)
     ids = (v.exports.courses.select("id")
            .unionByName(v.exports.course_sections.select(F.col("course_id").alias("id"))))
+    _write_changed(R.remove_courses(v.snapshot, ids),
+                   ["course", "prerequisite", "major_course", "section", "section_class", "enrollment"], target)
     return R.course_counts(v.snapshot, ids)
 
 
-def remove_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What removing each exported or requested section would take with it."""
+def remove_sections(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """What removing each exported or requested section would take with it.
+
+    Removes them all together and writes the changed tables to ``target``.
+    """
     v = _v(spark, tables_dir)
     ids = (v.exports.course_sections.select("id")
            .unionByName(v.exports.registration_requests.select(F.col("section_id").alias("id"))))
+    _write_changed(R.remove_sections(v.snapshot, ids),
+                   ["section", "section_class", "enrollment"], target)
     return R.section_counts(v.snapshot, ids)
 
 
-def remove_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Removing each exported class meeting."""
+def remove_classes(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Removing each exported class meeting; writes the table that is left to ``target``."""
     v = _v(spark, tables_dir)
-    return R.class_counts(v.snapshot, v.exports.section_classes.select("id"))
+    ids = v.exports.section_classes.select("id")
+    _write_changed(R.remove_classes(v.snapshot, ids),
+                   ["section_class"], target)
+    return R.class_counts(v.snapshot, ids)
 
 
-def remove_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What removing each exported or requesting user would take with it."""
+def remove_users(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """What removing each exported or requesting user would take with it.
+
+    Removes them all together and writes the changed tables to ``target``.
+    """
     v = _v(spark, tables_dir)
     ids = (v.exports.users.select("id")
            .unionByName(v.exports.registration_requests.select(F.col("student_id").alias("id"))))
+    _write_changed(R.remove_users(v.snapshot, ids),
+                   ["student", "instructor", "enrollment", "section_class"], target)
     return R.user_counts(v.snapshot, ids)
 
 
