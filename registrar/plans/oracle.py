@@ -554,6 +554,39 @@ QUERIES = {
                CASE WHEN s.id IS NULL THEN 0 ELSE (SELECT count(*) FROM c_enrollment e
                     WHERE e.section_id = ids.id) END AS enrollments
         FROM ids LEFT JOIN c_section s ON s.id = ids.id""",
+    "list_majors": """
+        SELECT m.id AS major_id, m.name, m.department_id, d.name AS department_name
+        FROM c_major m JOIN c_department d ON d.id = m.department_id""",
+    "search_page_deep": """
+        , ranked AS (
+          SELECT r.request_id, r.page_size, r.page_index, s.id AS section_id,
+                 row_number() OVER (PARTITION BY r.request_id
+                                    ORDER BY s.course_id, s.full_name, s.id) AS rank
+          FROM listing_requests r JOIN c_section s ON s.semester_id = r.semester_id
+          WHERE s.id IN (SELECT section_id FROM c_class))
+        SELECT request_id, CAST(rank AS INTEGER) AS rank, section_id FROM ranked
+        WHERE page_size > 0 AND page_index >= 0 AND rank >= CAST(page_index AS BIGINT) * page_size + 1
+          AND rank <= (CAST(page_index AS BIGINT) + 1) * page_size""",
+    "double_bookings": """
+        SELECT a.id, b.id, a.instructor_id = b.instructor_id, a.location = b.location
+        FROM c_class a JOIN c_section sa ON sa.id = a.section_id
+        JOIN c_class b ON b.id > a.id AND b.day = a.day AND (b.week_mask & a.week_mask) <> 0
+         AND a.class_begin <= b.class_end AND b.class_begin <= a.class_end
+        JOIN c_section sb ON sb.id = b.section_id AND sb.semester_id = sa.semester_id
+        WHERE a.instructor_id = b.instructor_id OR a.location = b.location""",
+    "degree_progress": """
+        SELECT s.id, s.major_id,
+               (SELECT count(DISTINCT course_id) FROM c_major_course m
+                WHERE m.major_id = s.major_id AND m.is_compulsory),
+               (SELECT count(DISTINCT m.course_id) FROM c_major_course m JOIN passed p
+                ON p.course_id = m.course_id AND p.student_id = s.id
+                WHERE m.major_id = s.major_id AND m.is_compulsory),
+               (SELECT count(DISTINCT m.course_id) FROM c_major_course m JOIN passed p
+                ON p.course_id = m.course_id AND p.student_id = s.id
+                WHERE m.major_id = s.major_id AND NOT m.is_compulsory),
+               (SELECT CAST(coalesce(sum(c.credit), 0) AS BIGINT) FROM c_course c JOIN passed p
+                ON p.course_id = c.id AND p.student_id = s.id)
+        FROM c_student s""",
 }
 
 

@@ -20,6 +20,7 @@ from registrar.operators import enrollment as E
 from registrar.operators import grades as G
 from registrar.operators import prerequisites as P
 from registrar.operators import removal as R
+from registrar.operators import reports
 from registrar.operators import schedule as S
 from registrar.operators import search as Q
 from registrar.operators import validate as V
@@ -333,6 +334,12 @@ search_page = _search(Q.search_page)
 search_courses = _search(Q.search_courses)
 
 
+def search_page_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requested page of a term's whole section list, however far from its start."""
+    v = _v(spark, tables_dir)
+    return Q.search_page(v.snapshot, v.exports.listing_requests)
+
+
 def nest_search_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One search entry per section with classes."""
     return Q.nest_search_entries(_v(spark, tables_dir).snapshot)
@@ -499,3 +506,20 @@ def prune_prerequisites(spark: SparkSession, tables_dir: str) -> DataFrame:
     met = P.evaluate(nothing, tokens, empty).select("course_id",
                                                     F.col("met").alias("met_with_nothing"))
     return tokens.join(met, "course_id")
+
+
+# --- reports -----------------------------------------------------------------------------
+
+def list_majors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All majors with their department."""
+    return reports.list_majors(_v(spark, tables_dir).snapshot)
+
+
+def double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class meetings that need the same instructor or room at the same time."""
+    return reports.double_bookings(_v(spark, tables_dir).snapshot)
+
+
+def degree_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each student is through their major, and the credits earned."""
+    return reports.degree_progress(_v(spark, tables_dir).snapshot)

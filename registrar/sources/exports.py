@@ -104,6 +104,13 @@ TIMETABLE_REQUESTS = T.StructType([
     T.StructField("date", T.DateType()),
 ])
 
+LISTING_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("semester_id", T.IntegerType()),
+    T.StructField("page_size", T.IntegerType()),
+    T.StructField("page_index", T.IntegerType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "departments": DEPARTMENTS,
     "majors": MAJORS,
@@ -117,6 +124,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "registration_requests": REGISTRATION_REQUESTS,
     "search_requests": SEARCH_REQUESTS,
     "timetable_requests": TIMETABLE_REQUESTS,
+    "listing_requests": LISTING_REQUESTS,
 }
 
 
@@ -179,6 +187,10 @@ class Exports:
     def search_requests(self) -> DataFrame:
         return self.table("search_requests")
 
+    @cached_property
+    def listing_requests(self) -> DataFrame:
+        return self.table("listing_requests")
+
     @cached_property
     def timetable_requests(self) -> DataFrame:
         return self.table("timetable_requests")
