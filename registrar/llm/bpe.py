@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 WORD_END = "</w>"
 #: White space as Unicode defines it; Python's own classes also count four control characters.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-SPACES = re.compile(f"[{SPACE}]+")
-#: A worker forgets its words beyond this number, so its memory stays bounded; it then works them out anew.
-WORDS_KEPT = 800_000
+SPACES, CONTROLS = re.compile(f"[{SPACE}]+"), re.compile("[\x1c-\x1f]")
+#: A worker forgets its pieces or words beyond these numbers, so its memory stays bounded; it then works them out anew.
+PIECES_KEPT, WORDS_KEPT = 300_000, 500_000
 
 
 def byte_symbols() -> dict[int, str]:
@@ -105,29 +105,31 @@ class Automaton:
         return [vocab[token] for _, token in path]
 
 
-class Words(dict):
+class Pieces(dict):
     """Number of each distinct piece between white space; its ids lie in flat arrays."""
 
     def __init__(self, automaton: Automaton, split: str):
         self.automaton = automaton
         self.split = regex.compile(split)
         self.byte_table = byte_symbols()
+        self.words: dict[str, bytes] = {}
         self.clear()
 
     def clear(self) -> None:
         super().clear()
-        self.automaton.arcs.clear()
-        self.words: dict[str, list[int]] = {}
         self.ids, self.starts = array("i"), array("q", [0])
+        if len(self.words) > WORDS_KEPT:
+            self.words.clear()
+            self.automaton.arcs.clear()
 
     def __missing__(self, piece: str) -> int:
         for word in self.split.findall(piece):
             ids = self.words.get(word)
             if ids is None:
                 plain = word.isascii() and word.isprintable()
-                ids = self.words[word] = self.automaton.encode_word(
-                    word if plain else word.encode().decode("latin-1").translate(self.byte_table))
-            self.ids.extend(ids)
+                ids = self.words[word] = array("i", self.automaton.encode_word(
+                    word if plain else word.encode().decode("latin-1").translate(self.byte_table))).tobytes()
+            self.ids.frombytes(ids)
         self[piece] = number = len(self.starts) - 1
         self.starts.append(len(self.ids))
         return number
@@ -152,23 +154,18 @@ class Tokenizer:
         vocab, merges, special, split = self.vocab, self.merges, self.special, self.split
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            words = Words(Automaton(vocab, merges), split)
+            pieces = Pieces(Automaton(vocab, merges), split)
             for texts in batches:
-                yield encode_batch(texts, words, special)
+                yield encode_batch(texts, pieces, special)
 
         return F.arrow_udf(encode, "array<int>", F.ArrowUDFType.SCALAR_ITER)(text)
 
     def decode_column(self, ids: Column) -> Column:
         """The labels of the ids, joined by spaces; ids outside the vocabulary have none."""
-        labels = {i: t for t, i in (self.vocab | self.special).items()}
-
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-                yield pa.array([" ".join([labels[i] for i in values[a:b].tolist() if i in labels])
-                                for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
-
-        return F.arrow_udf(decode, "string", F.ArrowUDFType.SCALAR_ITER)(F.coalesce(ids, F.array().cast("array<int>")))
+        found = {i: t for t, i in (self.vocab | self.special).items()}
+        labels = F.split(F.lit(" ".join(found.get(i, "") for i in range(max(found) + 1))), " ")  # no label has a space
+        label = lambda i: F.nullif(F.get(labels, i), F.lit(""))
+        return F.coalesce(F.array_join(F.transform(ids, label), " "), F.lit(""))
 
 
 def normalise(text: str) -> str:
@@ -176,34 +173,30 @@ def normalise(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
-def encode_batch(texts: pa.Array, words: Words, special: dict[str, int]) -> pa.Array:
+def encode_batch(texts: pa.Array, pieces: Pieces, special: dict[str, int]) -> pa.Array:
     """Ids of each text; special tokens are found in the raw text, before anything else."""
     marks = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
-    controls = re.compile("[\x1c-\x1f]")
-    parts: list[np.ndarray] = []
-    ends = [0]
+    found, ends = array("i"), [0]
     for value in texts:
-        text, ids = value.as_py() or "", []
-        if len(words) > WORDS_KEPT:
-            words.clear()
-        at = 0
+        text, at = value.as_py() or "", 0
+        if len(pieces) > PIECES_KEPT:
+            pieces.clear()
         for mark in marks.finditer(text) if marks else ():
-            ids += [*ids_of(text[at : mark.start()], words, controls), np.array([special[mark[0]]], np.int32)]
+            found.frombytes(ids_of(text[at : mark.start()], pieces))
+            found.append(special[mark[0]])
             at = mark.end()
-        ids += ids_of(text[at:], words, controls)
-        parts += ids
-        ends.append(ends[-1] + sum(map(len, ids)))
-    flat = np.concatenate([np.empty(0, np.int32), *parts])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+        found.frombytes(ids_of(text[at:], pieces))
+        ends.append(len(found))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, np.int32)))
 
 
-def ids_of(text: str, words: Words, controls: re.Pattern) -> list[np.ndarray]:
+def ids_of(text: str, pieces: Pieces) -> bytes:
     text = normalise(text)
-    pieces = SPACES.split(text) if controls.search(text) else text.split()
-    if not pieces:
-        return []
-    numbers = np.fromiter(map(words.__getitem__, pieces), np.int64, len(pieces))
-    starts = np.frombuffer(words.starts, np.int64)
+    split = SPACES.split(text) if CONTROLS.search(text) else text.split()
+    if not split:
+        return b""
+    numbers = np.fromiter(map(pieces.__getitem__, split), np.int64, len(split))
+    starts = np.frombuffer(pieces.starts, np.int64)
     first, size = starts[numbers], starts[numbers + 1] - starts[numbers]
     before = np.cumsum(size) - size
-    return [np.frombuffer(words.ids, np.int32)[np.repeat(first - before, size) + np.arange(size.sum())]] if size.sum() else []
+    return np.frombuffer(pieces.ids, np.int32)[np.repeat(first - before, size) + np.arange(size.sum())].tobytes() if size.any() else b""
