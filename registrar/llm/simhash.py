@@ -96,9 +96,10 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     parts = partitions_for(spark, prints.count() * blocks, 2_000_000)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not len(table):
+        held = list(batches)
+        if not sum(map(len, held)):
             return
+        table = pa.Table.from_batches(held)
         trie, one, two = (table[c].to_numpy() for c in ("trie", "one", "two"))
         prints = table["print"].to_numpy().view(np.uint64)
         order = np.lexsort((two, one, trie))
