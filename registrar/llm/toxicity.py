@@ -1,13 +1,14 @@
 """Toxicity of documents: subword-bag embeddings averaged into a linear softmax.
 
 A word's embedding is the mean of vectors for itself and its character n-grams, so a misspelling
-never seen before still shares most of its vector.  A passage of a few words is the mean of
-its words, and a softmax over that mean says how likely it is toxic.  A document is as toxic as
-its worst passage; so a few insults count in a long text as much as in a short one.
-
-Vectors and softmax are trained together in numpy.  Labels are known for documents, not passages:
-training starts from passages whose words are found mostly in toxic documents, and then goes
-on with those that the model itself finds worst, in toxic and in clean documents.
+never seen before still shares most of its vector.  A document's bag is the mean of its few worst
+words, and a softmax over that mean says how likely it is toxic.  So a few insults count in a long
+text as much as in a short one, wherever they stand.
+
+Vectors and softmax are trained together in numpy.  Labels are known for documents, not words:
+training starts from words found mostly in toxic documents, and then goes on with those that the
+model itself finds worst, in toxic and in clean documents.  Some clean documents teach nothing but
+how high the worst words of a clean text can score.
 """
 
 import re
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W_]+")
-BUCKETS, SIZE, PASSAGE = 1 << 16, 8, 4
+BUCKETS, SIZE, WORST = 1 << 16, 8, 2
 #: A worker forgets its words' scores beyond this number, so its memory stays bounded.
 WORDS_KEPT = 600_000
 
@@ -48,22 +49,19 @@ def word_scores(words: list[str], bucket_scores: np.ndarray) -> np.ndarray:
     return np.bincount(owner, bucket_scores[buckets], len(words)) / np.maximum(np.bincount(owner, minlength=len(words)), 1)
 
 
-def passages(scores: np.ndarray) -> np.ndarray:
-    """Mean score of each run of PASSAGE words; a shorter text is one passage."""
-    if len(scores) <= PASSAGE:
-        return scores.mean(keepdims=True) if len(scores) else np.zeros(1)
-    total = np.cumsum(np.r_[0.0, scores])
-    return (total[PASSAGE:] - total[:-PASSAGE]) / PASSAGE
+def worst_mean(scores: np.ndarray) -> float:
+    """Mean of the WORST highest scores, or of all if there are fewer; 0 for none."""
+    return float(np.partition(scores, -WORST)[-WORST:].mean()) if len(scores) > WORST else float(scores.mean()) if len(scores) else 0.0
 
 
 class ToxicityModel:
-    """What a passage's words add to the log odds of being toxic, by subword bucket."""
+    """What a bag's words add to the log odds of being toxic, by subword bucket."""
 
     def __init__(self, bucket_scores: np.ndarray, bias: float):
         self.bucket_scores, self.bias = bucket_scores.astype(np.float32), bias
 
     def score_column(self, text: Column) -> Column:
-        """Likelihood, 0 to 1, that a text is toxic; a text without words gets that of an empty passage."""
+        """Likelihood, 0 to 1, that a text is toxic; a text without words gets that of an empty bag."""
         bucket_scores, bias = self.bucket_scores, self.bias
 
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -71,12 +69,12 @@ class ToxicityModel:
             for texts in batches:
                 worst = []
                 for at in range(0, len(texts), 200):
-                    split = [WORDS.findall((t.as_py() or "").lower()) for t in texts[at : at + 200]]
+                    split = [set(WORDS.findall((t.as_py() or "").lower())) for t in texts[at : at + 200]]
                     if len(known) > WORDS_KEPT:
                         known.clear()
                     new = list(set().union(*split).difference(known))
                     known.update(zip(new, word_scores(new, bucket_scores).tolist(), strict=True))
-                    worst += [passages(np.fromiter(map(known.__getitem__, words), float, len(words))).max() for words in split]
+                    worst += [worst_mean(np.fromiter(map(known.__getitem__, words), float, len(words))) for words in split]
                 yield pa.array(1 / (1 + np.exp(-np.clip(np.array(worst) + bias, -50, 50))))
 
         return F.arrow_udf(score, "double", F.ArrowUDFType.SCALAR_ITER)(text)
@@ -96,18 +94,21 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", s
     return train((r["text"], r["label"]) for r in sample.toLocalIterator())
 
 
-def train(texts: Iterable[tuple[str, int]], rounds: int = 5, epochs: int = 3) -> ToxicityModel:
+def train(texts: Iterable[tuple[str, int]], rounds: int = 5, epochs: int = 3, clean_share: float = 0.99) -> ToxicityModel:
+    """Every fourth clean text is kept apart; at least ``clean_share`` of these stay below even odds."""
     rng = np.random.default_rng(1)
     number: dict[str, int] = {}
     docs, labels = [], []
     for text, label in texts:
-        docs.append(np.array([number.setdefault(w, len(number)) for w in WORDS.findall(text.lower())], np.int64))
+        docs.append(np.array(sorted({number.setdefault(w, len(number)) for w in WORDS.findall(text.lower())}), np.int64))
         labels.append(label)
     toxic = np.array(labels) == 1
+    apart = ~toxic & (np.cumsum(~toxic) % 4 == 0)
+    held, docs, toxic = [d for d, a in zip(docs, apart, strict=True) if a], [d for d, a in zip(docs, apart, strict=True) if not a], toxic[~apart]
     buckets, owner = subwords(list(number))
     order = np.argsort(owner, kind="stable")
     buckets, starts = buckets[order], np.searchsorted(owner[order], np.arange(len(number) + 1))
-    seen = [np.bincount(np.concatenate([np.unique(d) for d, t in zip(docs, toxic, strict=True) if t == side] or [[]]).astype(int), minlength=len(number))
+    seen = [np.bincount(np.concatenate([d for d, t in zip(docs, toxic, strict=True) if t == side] or [[]]).astype(int), minlength=len(number))
             for side in (False, True)]
     # To begin with, a word's score is how much more often toxic documents hold it.
     scores = np.log((seen[1] + 0.1) / (toxic.sum() + 1)) - np.log((seen[0] + 0.1) / ((~toxic).sum() + 1))
@@ -122,10 +123,12 @@ def train(texts: Iterable[tuple[str, int]], rounds: int = 5, epochs: int = 3) ->
     for _ in range(rounds):
         chosen, label = [], []
         for doc, is_toxic in zip(docs, toxic, strict=True):
-            runs = passages(scores[doc])
-            worst = [runs.argmax()] if is_toxic else [*np.argsort(runs)[-2:], *rng.integers(0, len(runs), 4)]
-            chosen += [doc[a : a + PASSAGE] for a in worst]
-            label += [int(is_toxic)] * len(worst)
+            chosen.append(doc[np.argsort(-scores[doc], kind="stable")[:WORST]])
+            if is_toxic and len(doc):  # one insult is enough, whatever word stands with it
+                chosen.append(np.array([doc[scores[doc].argmax()], rng.choice(doc)]))
+            elif len(doc):  # any other words of a clean text are clean as well
+                chosen += [rng.choice(doc, WORST) for _ in range(2)]
+            label += [int(is_toxic)] * (len(chosen) - len(label))
         label = np.array(label)
         weight = len(label) / (2 * np.maximum(np.bincount(label, minlength=2), 1))
         for _ in range(epochs):
@@ -148,4 +151,5 @@ def train(texts: Iterable[tuple[str, int]], rounds: int = 5, epochs: int = 3) ->
                 learn(vectors, pull, steps[0], 0.4)
         per_bucket = vectors @ (softmax[:, 1] - softmax[:, 0])
         scores = np.add.reduceat(per_bucket[buckets], starts[:-1]) / np.diff(starts) if len(number) else scores
-    return ToxicityModel(per_bucket, float(bias[1] - bias[0]))
+    clean = np.quantile([worst_mean(scores[doc]) for doc in held], clean_share, method="lower") if held else -np.inf
+    return ToxicityModel(per_bucket, float(min(bias[1] - bias[0], -clean)))
