@@ -28,9 +28,13 @@ def civil_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near-duplicates."""
-    kept = simhash.near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """One document of each group of near-duplicates.
+
+    Documents are told apart by a number of their own, as ids may be null or repeat.
+    """
+    rows, _ = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+    groups = simhash.near_duplicates(rows.select("number", "row.text"), id_col="number", shingle_words=3, max_bits=3)
+    return rows.join(groups.where("number = component_id").select("number"), "number", "left_semi").select("row.*")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
