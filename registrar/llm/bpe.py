@@ -148,17 +148,20 @@ class Tokenizer:
         if spec["model"].get("end_of_word_suffix") != WORD_END or len(splits) != 1:
             raise ValueError(f"{path} is not a BPE tokenizer with word ends and one split pattern")
         self.split = splits[0]
+        #: The first id beyond those that a text can yield.
+        self.end_id = max([*self.vocab.values(), *self.special.values()]) + 1
 
-    def encode_column(self, text: Column) -> Column:
-        """Token ids (array of int) of a text column."""
+    def encode_column(self, text: Column, width: int | None = None) -> Column:
+        """Token ids of a text column: an array of int, or little-endian bytes with ``width`` for each id."""
         vocab, merges, special, split = self.vocab, self.merges, self.special, self.split
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             pieces = Pieces(Automaton(vocab, merges), split)
             for texts in batches:
-                yield encode_batch(texts, pieces, special)
+                ids = encode_batch(texts, pieces, special)
+                yield packed(ids, width) if width else ids
 
-        return F.arrow_udf(encode, "array<int>", F.ArrowUDFType.SCALAR_ITER)(text)
+        return F.arrow_udf(encode, "binary" if width else "array<int>", F.ArrowUDFType.SCALAR_ITER)(text)
 
     def decode_column(self, ids: Column) -> Column:
         """The labels of the ids, joined by spaces; ids outside the vocabulary have none."""
@@ -190,6 +193,12 @@ def encode_batch(texts: pa.Array, pieces: Pieces, special: dict[str, int]) -> pa
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, np.int32)))
 
 
+def packed(ids: pa.ListArray, width: int) -> pa.BinaryArray:
+    """The ids of each row as little-endian bytes."""
+    ends, data = ids.offsets.to_numpy() * np.int32(width), ids.values.to_numpy().astype(f"<u{width}")
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
 def ids_of(text: str, pieces: Pieces) -> bytes:
     text = normalise(text)
     split = SPACES.split(text) if CONTROLS.search(text) else text.split()

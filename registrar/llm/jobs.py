@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registrar.llm import bpe, fingerprints, html_text, language_id, mixing, neighbours, quality, simhash, token_shards, toxicity
-from registrar.llm.tables import stored
+from registrar.llm.tables import remove, stored
 from registrar.session import checkpoint_dir
 
 #: Words lie between ASCII white space.
@@ -36,12 +36,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
 
 
+def tokenizer_at(path: str | None) -> bpe.Tokenizer:
+    return bpe.Tokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to.
 
     ``tokenizer`` is the tokenizer file; the default is ``word_bpe_49k.json`` in TOKENIZER_DIR.
     """
-    model = bpe.Tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    model = tokenizer_at(tokenizer)
     docs = table(spark, folder, "documents").select("doc_id", "text")
     ids = docs.select("doc_id", model.encode_column(F.col("text")).alias("ids"))
     return ids.select("doc_id", "ids", model.decode_column(F.col("ids")).alias("decoded")).select(
@@ -120,11 +124,15 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), count=20)
 
 
-def training_shards(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write all documents as byte-level token ids in training order, and list the sequences.
+def training_shards(spark: SparkSession, folder: str, target: str | None = None, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents in training order, and list the sequences.
 
-    An id is a byte of the text in UTF-8, and 0 ends a document.  ``target`` is the folder for the
-    shards; the default is the checkpoint folder.
+    An id takes two bytes, and the first id beyond the tokenizer's own ends a document.  ``target`` is the
+    folder for the shards; the default is the checkpoint folder.  ``tokenizer`` is as in ``document_tokens``.
     """
-    docs = table(spark, folder, "documents").select("doc_id", F.encode("text", "UTF-8").alias("ids"))
-    return stored(token_shards.write_shards(docs, target or checkpoint_dir(spark)), "sequences")[0]
+    model = tokenizer_at(tokenizer)
+    docs = table(spark, folder, "documents").select("doc_id", model.encode_column(F.col("text"), width=2).alias("ids"))
+    encoded, path = stored(docs, "encoded")  # the shards read it twice
+    sequences, _ = stored(token_shards.write_shards(encoded, target or checkpoint_dir(spark), width=2, end_id=model.end_id), "sequences")
+    remove(spark, path)
+    return sequences

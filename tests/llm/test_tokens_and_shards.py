@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from registrar.llm import bpe, token_shards
+from registrar.llm import bpe, jobs, token_shards
 
 TEXTS = [None, "", "  ", "The cats' it's DON'T we'll", "aaaa aaaaaaaaaaaaa", "İstanbul ΣΑΣ", "a\x1cb c\x85d\x00", "½ ² 一二三 ٣٤ 🙂🙂x ﬁ",
          "<|endoftext|>hi<|startoftext|> <|endoftext", "é é", "x" * 3000, "http://a.b/c?d=1&e=2 $$$ ***"]
@@ -55,3 +55,20 @@ def test_shards_hold_every_text_once(spark, tmp_path):
     # Every letter is written exactly once.
     written = b"".join(open(f, "rb").read() for f in {r["file"].removeprefix("file:") for r in rows})
     assert sorted(written.replace(b"\0", b"")) == sorted("".join(texts.values()).encode())
+
+
+def test_training_shards_hold_the_token_ids_of_every_document(spark, tmp_path):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [*TEXTS, "nul\0 inside", "many words " * 1000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.training_shards(spark, str(tmp_path), f"file:{tmp_path}").collect()
+    assert len(rows) == 2
+    written = b""
+    for row in sorted(rows, key=lambda r: r["doc_ids"][0]):
+        with open(row["file"].removeprefix("file:"), "rb") as shard:
+            shard.seek(row["position"])
+            written += shard.read(4096)
+    ids, end = np.frombuffer(written, "<u2"), library.get_vocab_size()
+    found = [part[part != end].tolist() for part in np.split(ids, np.flatnonzero(ids == end) + 1)]
+    assert found[: len(texts)] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert not any(found[len(texts) :])
