@@ -7,41 +7,32 @@ probability equal to their generalised Jaccard similarity: the weight they share
 weight of either.  So the share of equal slots estimates how much of the two texts is the same.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 24
+SLOTS = 32
 #: Bits of a rank's fraction and of a sample's signature; with 7 bits before the point they fill a positive long.
 FRACTION, SIGNATURE = 32, 24
 
 
-def gamma_quantiles() -> list[float]:
-    """Middles of 256 equally likely ranges of the gamma distribution of shape 2."""
-    found = []
-    for k in range(256):
-        low, high = 0.0, 50.0
-        for _ in range(50):
-            middle = (low + high) / 2
-            low, high = (middle, high) if 1 - (1 + middle) * math.exp(-middle) < (k + 0.5) / 256 else (low, middle)
-        found.append(low)
-    return found
-
-
-def constants(values: list[float]) -> Column:
-    return F.split(F.lit(" ".join(f"{v:.6g}" for v in values)), " ").cast("array<double>")
+def uniform(bits: Column, low: int, size: int) -> Column:
+    """A number between 0 and 1, both excluded, from ``size`` bits of a hash from bit ``low`` on."""
+    return (F.shiftrightunsigned(bits, low).bitwiseAND((1 << size) - 1) + F.lit(0.5)) * F.lit(2.0**-size)
 
 
 def sample(word: Column, log_weight: Column, slot: int) -> Column:
-    """Rank of a hashed word in a slot, with the sample's signature in the low bits."""
-    bits, gammas = F.xxhash64(word, F.lit(slot)), gamma_quantiles()
-    scale = F.get(constants(gammas), F.shiftrightunsigned(bits, 56).cast("int"))
-    log_drawn = F.get(constants([math.log(g) for g in gammas]), F.shiftrightunsigned(bits, 48).bitwiseAND(255).cast("int"))
-    offset = F.shiftrightunsigned(bits, 24).bitwiseAND((1 << 24) - 1) / F.lit(float(1 << 24))
+    """Rank of a hashed word in a slot, with the sample's signature in the low bits.
+
+    The negative logarithm of two uniform numbers' product is a gamma variable of shape 2.  The least of
+    many draws decides, so that draw has a whole hash to itself.
+    """
+    first, second = F.xxhash64(word, F.lit(2 * slot)), F.xxhash64(word, F.lit(2 * slot + 1))
+    drawn = -F.ln(uniform(first, 32, 32) * uniform(first, 0, 32))
+    scale = -F.ln(uniform(second, 44, 20) * uniform(second, 24, 20))
+    offset = uniform(second, 0, 24)
     step = F.floor(log_weight / scale + offset)
-    rank = log_drawn - scale * (step - offset + 1)
-    signature = (bits.bitwiseAND((1 << SIGNATURE) - 1) + step * 7919).bitwiseAND((1 << SIGNATURE) - 1)
+    rank = F.ln(drawn) - scale * (step - offset + 1)
+    signature = (F.shiftrightunsigned(word, 8) + step * 7919).bitwiseAND((1 << SIGNATURE) - 1)
     return F.shiftleft(((rank + 64) * float(1 << FRACTION)).cast("long"), SIGNATURE).bitwiseOR(signature)
 
 

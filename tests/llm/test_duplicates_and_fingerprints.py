@@ -78,6 +78,19 @@ def test_likeness_estimates_generalised_jaccard(spark):
     assert abs(errors.mean()) < 0.03 and errors.std() < 0.1
 
 
+def test_likeness_of_long_texts_with_skewed_word_counts(spark):
+    rng = np.random.default_rng(1)
+    rows, exact = [], []
+    for i in range(12):
+        one, other = (collections.Counter((rng.zipf(1.2, 30_000) % 50_000).tolist()) for _ in range(2))
+        exact.append((one & other).total() / (one | other).total())
+        rows += [(i, k, " ".join(f"{i:02}x{w:05}" for w in words.elements())) for k, words in enumerate((one, other))]
+    found = fingerprints.fingerprints(spark.createDataFrame(rows, "id int, k int, text string"), ["id", "k"], slots=48)
+    prints = {(r["id"], r["k"]): np.array(r["fingerprint"]) for r in found.collect()}
+    likeness = [np.mean(prints[i, 0] == prints[i, 1]) for i in range(12)]
+    assert abs(np.mean(likeness) - np.mean(exact)) < 0.06
+
+
 def test_next_document_across_ranges(spark):
     rows = [(i * i, f"t{i}") for i in range(50)] + [(None, None)]
     placed = fingerprints.with_next(spark.createDataFrame(rows, "doc_id long, text string"), parts=7).collect()
