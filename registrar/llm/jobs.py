@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from registrar.llm import bpe, fingerprints, html_text, language_id, mixing, neighbours, quality, simhash, token_shards, toxicity
+from registrar.llm import (bpe, embedding_duplicates, fingerprints, html_text, language_id, lexical_search, mixing, neighbours, quality,
+                           simhash, token_alignment, token_shards, toxicity)
 from registrar.llm.tables import remove, stored
 from registrar.session import checkpoint_dir
 
@@ -136,3 +137,27 @@ def training_shards(spark: SparkSession, folder: str, target: str | None = None,
     sequences, _ = stored(token_shards.write_shards(encoded, target or checkpoint_dir(spark), width=2, end_id=model.end_id), "sequences")
     remove(spark, path)
     return sequences
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the pairs of tokens are that they link.
+
+    ``tokenizers`` is the folder with ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; the default is TOKENIZER_DIR.
+    ``groups_sha256`` is empty for documents without tokens.
+    """
+    place = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    found = token_alignment.align(docs, os.path.join(place, "byte_bpe_50k.json"), os.path.join(place, "piece_bpe_32k.model"), keep=digest)
+    return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings with the same label and a cosine of 0.93 or more."""
+    found = embedding_duplicates.near_duplicates(table(spark, folder, "embeddings"), least=0.93)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), count=10)
