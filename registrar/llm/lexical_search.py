@@ -10,8 +10,9 @@ documents whose bound reaches it are scored exactly as well.  No document is lef
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +49,13 @@ def slices_of(hashes: np.ndarray, level: np.ndarray | int, rows: int) -> np.ndar
     return ((hashes[:, None] + turn * step[:, None]) & np.uint64(rows - 1)).astype(np.int64)
 
 
-def shard(ids: list[int], texts: list[str | None]) -> tuple[list[dict], dict[bytes, int]]:
-    """Bit tables of a shard, one for documents of similar size, and how many documents hold each term."""
-    number: dict[bytes, int] = {}
-    found = [[number.setdefault(t, len(number)) for t in terms_of(text)] for text in texts]
+def shard(ids: list[int], texts: list[str | None]) -> tuple[list[dict], list[bytes], np.ndarray]:
+    """Bit tables of a shard, one for documents of similar size, and its terms with how many documents hold each."""
+    number: dict[bytes, int] = defaultdict()
+    number.default_factory = number.__len__
+    found = [terms_of(text) for text in texts]
     lengths = np.array([len(f) for f in found])
-    terms = np.concatenate([np.array(f, np.int64) for f in found])
+    terms = np.fromiter(map(number.__getitem__, chain.from_iterable(found)), np.int64, lengths.sum())
     keys, times = np.unique(np.repeat(np.arange(len(ids)), lengths) << 32 | terms, return_counts=True)
     doc, term, hashes = keys >> 32, keys & 0xFFFFFFFF, hashes_of(list(number))
     reached = np.searchsorted(LEVELS, times, side="right")
@@ -68,8 +70,8 @@ def shard(ids: list[int], texts: list[str | None]) -> tuple[list[dict], dict[byt
         for level in range(len(LEVELS)):
             here = (place[doc] >= 0) & (reached > level)
             bits[slices_of(hashes[term[here]], level, rows), place[doc[here]][:, None]] = True
-        tables.append({"docs": [ids[i] for i in own], "lengths": lengths[own].tolist(), "rows": rows, "bits": np.packbits(bits, axis=1).tobytes()})
-    return tables, dict(zip(number, np.bincount(term, minlength=len(number)).tolist()))
+        tables.append({"docs": [ids[i] for i in own], "lengths": lengths[own], "rows": rows, "bits": np.packbits(bits, axis=1).tobytes()})
+    return tables, list(number), np.bincount(term, minlength=len(number))
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -79,9 +81,9 @@ def build_index(docs: DataFrame) -> DataFrame:
         ids, texts, size = [], [], 0
 
         def rows() -> pa.RecordBatch:
-            tables, counts = shard(ids, texts)
-            tables.append({"terms": list(counts), "counts": list(counts.values())})
-            return pa.RecordBatch.from_pylist(tables, schema)
+            tables, terms, counts = shard(ids, texts)
+            tables.append({"terms": pa.array(terms, pa.binary()).cast(pa.string()), "counts": counts})
+            return pa.RecordBatch.from_arrays([pa.array([t.get(field.name) for t in tables], field.type) for field in schema], schema=schema)
 
         for batch in batches:
             for i, text in zip(batch["id"].to_pylist(), batch["text"]):
@@ -240,7 +242,7 @@ def search(docs: DataFrame, queries: DataFrame, doc_id: str = "doc_id", query_id
 
     top = lambda by: Window.partitionBy("query").orderBy(F.desc(by), "doc")
     first, _ = stored(bounded(profiles.withColumn("least", F.lit(0)), best=8 * count), "bounds")
-    tried = first.where("doc is not null").withColumn("place", F.row_number().over(top("bound"))).where(F.col("place") <= 10 * count)
+    tried, _ = stored(first.where("doc is not null").withColumn("place", F.row_number().over(top("bound"))).where(F.col("place") <= 10 * count), "tried")
     reached = exact_scores(texts, tried, profiles, n, total).withColumn("place", F.row_number().over(top("score"))).where(F.col("place") == count)
     left_out = first.where("doc is null").groupBy("query").agg(F.max("bound").alias("left_out"))
     known, _ = stored(profiles.join(left_out, "query", "left").join(reached.select("query", F.col("score").alias("least")), "query", "left").withColumn(

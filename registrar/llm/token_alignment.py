@@ -9,6 +9,8 @@ id, so these links are counted in vectors as long as the vocabulary.  Only the o
 """
 
 import json
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -24,8 +26,10 @@ from registrar.llm.tables import stored
 
 #: How the byte-level tokenizer splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Characters of text that a worker aligns at once.
-AT_ONCE = 2_000_000
+#: Where a text can be cut without changing its tokens.
+CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Characters of text that a worker aligns at once, and parts of texts that it remembers.
+AT_ONCE, PARTS_KEPT = 1_000_000, 1_000_000
 
 
 class ByteTokenizer:
@@ -42,12 +46,19 @@ class ByteTokenizer:
             self.tokens[i] = token
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(" " + t) for t in texts]
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one row, and how many each text has; their bytes are always those of the text."""
+        ids = [self.encoding.encode_ordinary(" " + t) for t in texts]
+        counts = np.array([len(i) for i in ids], np.int64)
+        return np.fromiter(chain.from_iterable(ids), np.int64, counts.sum()), counts
 
 
 class PieceTokenizer:
-    """A sentencepiece model, which puts a space before each text itself."""
+    """A sentencepiece model, which puts a space before each text itself.
+
+    No piece reaches across a space between two other characters, so what lies between such spaces is encoded
+    once, however often it returns.
+    """
 
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -55,9 +66,35 @@ class PieceTokenizer:
         self.is_byte = np.array([self.model.is_byte(i) for i in pieces])
         self.tokens = [bytes([int(p[3:5], 16)]) if byte else b"" if self.model.is_control(i) else p.replace("▁", " ").encode()
                        for i, byte in enumerate(self.is_byte) for p in [self.model.id_to_piece(i)]]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+        if any(b" " in token.lstrip(b" ") for token in self.tokens):
+            raise ValueError(f"{path} has pieces that reach across a space")
+
+        self.forget()
+
+    def forget(self) -> None:
+        self.parts: dict[str, int] = {}
+        self.ids, self.starts, self.exact = array("i"), array("q", [0]), array("b")
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one row, and how many each text has: none if the ids don't give back its bytes."""
+        if len(self.parts) > PARTS_KEPT or len(self.ids) > 8 * PARTS_KEPT:
+            self.forget()
+        split = [CUT.split(text) for text in texts]
+        new = list(set(chain.from_iterable(split)).difference(self.parts))
+        self.parts.update(zip(new, range(len(self.parts), len(self.parts) + len(new))))
+        for part, ids in zip(new, self.model.encode(new, num_threads=1)):
+            self.ids.extend(ids)
+            self.starts.append(len(self.ids))
+            self.exact.append(b"".join([self.tokens[i] for i in ids]) == b" " + part.encode())
+        many = np.array([len(s) for s in split])
+        part = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(split)), np.int64, many.sum())
+        text = np.repeat(np.arange(len(texts)), many)
+        good = np.bincount(text, np.array(self.exact)[part] == 0, len(texts)) == 0
+        part, text = part[good[text]], text[good[text]]
+        starts = np.array(self.starts)
+        first, size = starts[part], starts[part + 1] - starts[part]
+        before = np.cumsum(size) - size
+        return np.array(self.ids)[np.repeat(first - before, size) + np.arange(size.sum())].astype(np.int64), np.bincount(text, size, len(texts)).astype(np.int64)
 
 
 def same_bytes(a: list[bytes], b: list[bytes], spare: np.ndarray) -> np.ndarray:
@@ -77,13 +114,9 @@ class Aligner:
         self.names = [np.array([f"{i}{mark}" for mark in "," + end for i in range(len(side.tokens))], object) for side, end in ((a, "|"), (b, ";"))]
 
     def align(self, texts: list[str]) -> pa.StructArray:
-        ids = [list(side.encode(texts)) for side in (self.a, self.b)]
-        for i, text in enumerate(texts):
-            whole = b" " + text.encode()
-            if not text or any(b"".join(map(side.tokens.__getitem__, found[i])) != whole for side, found in zip((self.a, self.b), ids)):
-                ids[0][i] = ids[1][i] = []
-        counts = [np.array([len(x) for x in found], np.int64) for found in ids]
-        a, b = (np.fromiter(chain.from_iterable(found), np.int64, n.sum()) for found, n in zip(ids, counts))
+        (a, count_a), (b, count_b) = self.a.encode(texts), self.b.encode(texts)
+        a, count_a = a[np.repeat(count_b > 0, count_a)], np.where(count_b > 0, count_a, 0)
+        counts = count_a, count_b
         doc = np.repeat(np.arange(len(texts)), counts[0])
         ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         last_a, last_b = np.isin(ends_a, ends_b, assume_unique=True), np.isin(ends_b, ends_a, assume_unique=True)
