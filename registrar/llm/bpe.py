@@ -6,9 +6,9 @@ state that ``u`` leads to a copy without its ``v`` arc, and lets every state wit
 arc follow a new arc ``uv`` to where ``v`` leads.  The automaton then accepts exactly one
 token sequence for each word: the one that applying the merges in order gives.
 
-``Automaton`` stores these gadgets as tables (which merge removed an arc, and what a merged
-token consists of), so its size is that of the merge list.  A word is read by following the
-arcs that the tables allow.  Decoding emits the labels of the arcs.
+Each token leads to a state of its own, so the automaton could have billions of arcs.  ``Automaton`` keeps
+the gadgets in flat arrays and compiles an arc into its transition table when a word first needs it.
+Decoding emits the labels of the arcs.
 
 A null text counts as empty: no ids, and an empty decoded text.
 """
@@ -30,7 +30,9 @@ WORD_END = "</w>"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACES, CONTROLS = re.compile(f"[{SPACE}]+"), re.compile("[\x1c-\x1f]")
 #: A worker forgets its pieces or words beyond these numbers, so its memory stays bounded; it then works them out anew.
-PIECES_KEPT, WORDS_KEPT = 300_000, 500_000
+PIECES_KEPT, WORDS_KEPT = 300_000, 400_000
+#: Entries of an automaton's transition table, of 8 bytes each.
+TRANSITIONS = 1 << 20
 
 
 def byte_symbols() -> dict[int, str]:
@@ -41,34 +43,41 @@ def byte_symbols() -> dict[int, str]:
 
 
 class Automaton:
-    """Token automaton of one merge list."""
+    """Token automaton of one merge list: a state for each token, which is where all arcs with its label lead.
+
+    The gadgets lie in flat arrays by token id.  Whether a state has an arc follows from them and is worked out on
+    the arc's first use; the answers go to a transition table of fixed size, where new ones replace old ones.
+    """
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]]):
-        self.vocab = vocab
+        self.vocab, self.width = vocab, max(vocab.values(), default=0) + 1
         self.reach: dict[str, int] = {}  # most symbols of a token, by its first three
         for body in (token.removesuffix(WORD_END) for token in vocab):
             self.reach[body[:3]] = max(len(body), self.reach.get(body[:3], 2))
-        self.made_by = {u + v: (k, u, v) for k, (u, v) in enumerate(merges)}
-        self.removed = {(u, v): k for k, (u, v) in enumerate(merges)}
-        self.arcs: dict[tuple[str | None, str], bool] = {}
-
-    def has_arc(self, left: str | None, right: str) -> bool:
-        """Whether the state that ``left`` leads to has an arc labelled ``right``; None is the start.
+        # The merge that made each token, and the tokens it put together; -1 for base symbols.
+        self.age, self.front, self.back = (array("i", [-1]) * self.width for _ in range(3))
+        self.removed: dict[int, int] = {}  # which merge took away the arc from one token to another
+        for k, (u, v) in enumerate(merges):
+            left, right, made = vocab[u], vocab[v], vocab[u + v]
+            self.age[made], self.front[made], self.back[made] = k, left, right
+            self.removed[left * self.width + right] = k
+        self.table = array("q", [-1]) * TRANSITIONS
+
+    def has_arc(self, left: int, right: int) -> bool:
+        """Whether the state of ``left`` has an arc labelled ``right``.
 
         An arc stems from the gadget of the younger token, so go back to the arc it was copied from
         until some merge turns out to have removed it, or two base symbols are left.
         """
-        if left is None:
-            return True
-        base, limit = (-1, "", ""), len(self.removed)
-        while self.removed.get((left, right), limit) >= limit:
-            (a, _, left_end), (b, right_start, _) = self.made_by.get(left, base), self.made_by.get(right, base)
+        limit = len(self.removed)
+        while self.removed.get(left * self.width + right, limit) >= limit:
+            a, b = self.age[left], self.age[right]
             if a == b == -1:
                 return True
             if a > b:
-                limit, left = a, left_end
+                limit, left = a, self.back[left]
             else:  # a merge of equal halves removes the arc before it adds its own
-                limit, right = b + 1, right_start
+                limit, right = b + 1, self.front[right]
         return False
 
     def encode_word(self, word: str) -> list[int]:
@@ -77,32 +86,39 @@ class Automaton:
         Tries the longest arc first.  A place is reached by one path only, so a place that leads
         nowhere is never tried again.
         """
-        size, whole, vocab, arcs, reach = len(word), word + WORD_END, self.vocab, self.arcs, self.reach
-        path: list[tuple[int, str]] = []
+        size, whole, vocab, table, reach, width = len(word), word + WORD_END, self.vocab, self.table, self.reach, self.width
+        path: list[int] = []
+        places: list[int] = []
         dead: set[int] = set()
-        at, before, end = 0, None, size
+        at, before, end = 0, -1, size  # every arc leaves the start
         while at < size:
             far = at + reach.get(word[at : at + 3], 2)
             if far < end:
                 end = far
             while end > at:
-                token = whole[at:] if end == size else word[at:end]
-                if token in vocab and end not in dead:
-                    arc = arcs.get((before, token))
-                    if arc is None:
-                        arc = arcs[before, token] = self.has_arc(before, token)
-                    if arc:
+                token = vocab.get(whole[at:] if end == size else word[at:end])
+                if token is not None and end not in dead:
+                    if before < 0:
+                        break
+                    arc = before * width + token
+                    slot = arc * 0x9E3779B1 % TRANSITIONS
+                    known = table[slot]
+                    if known >> 1 != arc:
+                        known = table[slot] = arc << 1 | self.has_arc(before, token)
+                    if known & 1:
                         break
                 end -= 1
             if end > at:
-                path.append((at, token))
+                places.append(at)
+                path.append(token)
                 at, before, end = end, token, size
             else:  # back to the arc that led here, and on to shorter ones
                 dead.add(at)
                 end = at - 1
-                at, _ = path.pop()
-                before = path[-1][1] if path else None
-        return [vocab[token] for _, token in path]
+                at = places.pop()
+                path.pop()
+                before = path[-1] if path else -1
+        return path
 
 
 class Pieces(dict):
@@ -120,7 +136,6 @@ class Pieces(dict):
         self.ids, self.starts = array("i"), array("q", [0])
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
-            self.automaton.arcs.clear()
 
     def __missing__(self, piece: str) -> int:
         for word in self.split.findall(piece):

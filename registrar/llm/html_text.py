@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKENS = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.I | re.S)
+#: Comments, declarations and tags.  Quotes only matter after an equals sign; what isn't closed lasts to the end of the page, which is text if it began as a tag.
+TOKENS = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|(\Z))""", re.I | re.S)
 #: Elements whose content is not markup; they end at their own closing tag only.
 RAW = frozenset("script style textarea title noscript template iframe xmp noembed noframes".split())
 LEFT_OUT = RAW | frozenset("head nav header footer aside form select button dialog svg canvas object audio video menu datalist".split())
@@ -33,7 +35,7 @@ MARKS = frozenset("""ad ads advert adverts advertisement advertising sponsor spo
 navigation breadcrumb breadcrumbs header masthead footer cookie cookies consent gdpr notice popup modal overlay comment comments disqus
 respond replies share sharing social related recommended newsletter subscribe subscription signup login pagination pager toolbar widget skip""".split())
 LAYOUT = frozenset("article body content main no has with without page site layout container wrapper story post entry".split())
-ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![a-z-])([a-z-]++)\s*+=\s*+("[^"]*"|'[^']*'|[^\s>]++)""", re.I)
 WORD_SCORE, TAG_COST, LEAST_COST = 1.0, 3.0, 0.05
 
 
@@ -57,6 +59,7 @@ def parts_of(page: str) -> Iterator[tuple[str, str, bool]]:
     at, skipped, nested, marked = 0, "", 0, 0
     while True:
         tag = TOKENS.search(page, at)
+        tag = tag if tag and tag[4] is None else None
         end = tag.start() if tag else len(page)
         if end > at and not skipped:
             yield "", page[at:end], marked > 0
@@ -108,10 +111,10 @@ def main_text(page: str, costs: dict[str, float]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def learn_costs(pages: DataFrame, html_col: str = "html", sample: int = 2000) -> dict[str, float]:
-    """What each tag costs, from about ``sample`` of the pages that label their article.
+def learn_costs(pages: DataFrame, html_col: str = "html", sample: int = 2000, most_tags: int = 1000) -> dict[str, float]:
+    """What each of the ``most_tags`` most frequent tags costs, from about ``sample`` of the pages that label their article.
 
-    The cost is the log odds that the tag stands outside the article.  Without such pages every
+    Others cost TAG_COST, as do tags that these pages don't hold.  The cost is the log odds that the tag stands outside the article.  Without such pages every
     tag costs the same.
     """
     labelled = pages.select(F.col(html_col).alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
@@ -123,7 +126,7 @@ def learn_costs(pages: DataFrame, html_col: str = "html", sample: int = 2000) ->
 
     share = min(1.0, sample / max(1, labelled.count()))
     rows = (labelled.sample(share, seed=1).mapInArrow(tags, "tag string, inside boolean, n long").groupBy("tag", "inside")
-            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "tag").limit(1000).collect())
+            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "tag").limit(most_tags).collect())
     count = {(r["tag"], r["inside"]): r["n"] for r in rows}
     totals = [1 + sum(n for (_, i), n in count.items() if i == side) for side in (False, True)]
     return {tag: float(max(LEAST_COST, np.log((1 + count.get((tag, False), 0)) / totals[0]) - np.log((1 + count.get((tag, True), 0)) / totals[1])))

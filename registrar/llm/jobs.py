@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from registrar.llm import (bpe, embedding_duplicates, fingerprints, html_text, language_id, lexical_search, mixing, neighbours, quality,
                            simhash, token_alignment, token_shards, toxicity)
-from registrar.llm.tables import remove, stored
+from registrar.llm.tables import labelled_sample, remove, stored
 from registrar.session import checkpoint_dir
 
 #: Words lie between ASCII white space.
@@ -67,7 +67,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(fold(3) != 1)
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    model = toxicity.fit(labelled_sample(docs, labels, "toxic", 1500), label_col="label")
     return docs.select("doc_id", (fold(3) == 1).alias("held_out"), model.score_column(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
 

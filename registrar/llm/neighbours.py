@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, with a navigable graph for each shard.
 
-Distinct vectors are dealt over shards of some thousand.  Each shard builds a hierarchical
+Distinct vectors are dealt over as few shards as memory allows, as a graph's search takes hardly longer when it grows.  Each shard builds a hierarchical
 navigable small-world graph and stores it as flat arrays: for each layer, the neighbours of each
 node.  A search starts at the top layer's entry, walks down, and follows the best nodes found so far on
 the lowest layer.  Every query meets every shard, and the shards' results are merged.
@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from registrar.llm.tables import stored
 
-SHARD, BLOCK = 4096, 512
+#: Most vectors of a shard; fewer vectors are shared among the cluster's cores, but no shard gets less than SMALL for that.
+SHARD, SMALL = 16_384, 4096
+#: Queries that travel together, and vectors inserted or searched at once.
+QUERIES, BLOCK = 4096, 512
 LINKS, LAYER_SHARE = 24, 16
 
 
@@ -129,7 +132,7 @@ def evened(vectors: np.ndarray) -> np.ndarray:
 
 
 def nearest(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", count: int = 20,
-            width: int = 128) -> DataFrame:
+            width: int = 256) -> DataFrame:
     """The ``count`` rows with the largest inner product for each query.
 
     Both inputs have an id (long) and a vector.  A query never finds the row with its own id, and meets only
@@ -144,7 +147,8 @@ def nearest(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_
     # Equal vectors are one node, which needs no more ids than a query can return.
     first = clean(rows).distinct().withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("place") <= count + 1)
     nodes, _ = stored(first.groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids")), "vectors")
-    shards = max(1, -(-nodes.count() // SHARD))
+    total = nodes.count()
+    shards = max(1, -(-total // SHARD), min(spark.sparkContext.defaultParallelism, -(-total // SMALL)))
     dealt = nodes.select(F.size("vector").alias("dim"), F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)).alias("shard"), "vector", "ids")
 
     def build(part: pa.Table) -> pa.Table:
@@ -155,7 +159,7 @@ def nearest(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_
 
     index, _ = stored(dealt.groupBy("dim", "shard").applyInArrow(build, "dim int, shard long, vectors binary, ids array<array<long>>, layers array<binary>"), "graphs")
     asked = clean(queries).distinct().select("id", "vector", F.size("vector").alias("dim"))
-    blocks = max(1, -(-asked.count() // BLOCK))
+    blocks = max(1, -(-asked.count() // QUERIES))
     asked = asked.groupBy("dim", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
     pairs = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(index, ["dim", "shard"])
 
@@ -167,7 +171,8 @@ def nearest(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_
                 layers = [np.frombuffer(x, np.int32).reshape(-1, LINKS) for x in pair["layers"].as_py()]
                 queries, ids = pair["queries"].as_py(), pair["ids"].as_py()
                 asked = np.array([q["vector"] for q in queries], float)
-                found = Graph(evened(vectors), layers, 0).search(np.c_[asked, np.zeros(len(asked))].astype(np.float32), count + 1, width)
+                graph, level = Graph(evened(vectors), layers, 0), np.c_[asked, np.zeros(len(asked))].astype(np.float32)
+                found = [near for at in range(0, len(asked), BLOCK) for near in graph.search(level[at : at + BLOCK], count + 1, width)]
                 out = [(q["id"], i, float(score)) for q, vector, near in zip(queries, asked, found, strict=True)
                        for node, score in zip(near[near >= 0], (vectors[near[near >= 0]] * vector).sum(axis=1), strict=True)
                        for i in ids[node] if i != q["id"]]

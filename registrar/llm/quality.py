@@ -2,8 +2,8 @@
 
 One classifier sees only the content of a text, the other only what the document's record and
 layout say: length, lines, source and language.  Both start from labelled documents.  In each
-round either one labels the unlabelled documents it is surest of, and the other learns from
-them too.  At the end both are calibrated together on labelled documents that taught neither,
+round both score all unlabelled documents; either one labels those it is surest of, evenly over the
+sources, and the other learns from them too.  At the end both are calibrated together on labelled documents that taught neither,
 so a view that says little about quality counts for little.
 """
 
@@ -13,9 +13,11 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from registrar.llm.tables import labelled_sample, remove, stored
+
 PAIRS, NAMES = 1024, 64
 
 
@@ -56,70 +58,89 @@ def odds_to_chance(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -50, 50)))
 
 
+def odds_column(text: Column, source: Column, lang: Column, views: list[np.ndarray]) -> Column:
+    """Log odds of good quality by each view; a null text counts as empty."""
+    content, record = views
+
+    def odds(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for texts, sources, langs in batches:
+            found = np.zeros((2, len(texts)))
+            for i, (t, s, g) in enumerate(zip(texts, sources, langs, strict=True)):
+                t = t.as_py() or ""
+                found[:, i] = (content_view(t) @ content[:-1] + content[-1], record_view(t, s.as_py(), g.as_py()) @ record[:-1] + record[-1])
+            yield pa.StructArray.from_arrays([pa.array(f) for f in found], ["content", "record"])
+
+    return F.arrow_udf(odds, "struct<content: double, record: double>", F.ArrowUDFType.SCALAR_ITER)(text, source.cast("string"), lang.cast("string"))
+
+
 class QualityModel:
     """Weights of the two views and of their combination."""
 
     def __init__(self, views: list[np.ndarray], combined: np.ndarray):
-        self.views, self.combined = views, combined
+        self.views, self.combined = views, [float(w) for w in combined]
 
     def score_column(self, text: Column, source: Column, lang: Column) -> Column:
-        """Likelihood, 0 to 1, of good quality; a null text counts as empty."""
-        content, record = self.views
-        combined = self.combined
+        """Likelihood, 0 to 1, of good quality."""
+        odds, (content, record, bias) = odds_column(text, source, lang, self.views), self.combined
+        return 1 / (1 + F.exp(-(odds["content"] * content + odds["record"] * record + bias)))
+
+
+def views_of(docs: DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Both views, ``label`` and ``teacher`` of a bounded number of documents."""
+
+    def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.r_[content_view(r["text"] or ""), record_view(r["text"] or "", r["source"], r["lang"])].astype(np.float32).tobytes()
+                    for r in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["label"], batch["teacher"], pa.array(rows, pa.binary())], ["label", "teacher", "view"])
+
+    rows = docs.select("label", "teacher", "text", F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang")).mapInArrow(
+        views, "label int, teacher int, view binary").collect()
+    both = np.array([np.frombuffer(r["view"], np.float32) for r in rows]).reshape(len(rows), PAIRS + 2 + NAMES + 3)
+    return [both[:, : PAIRS + 2], both[:, PAIRS + 2 :]], np.array([r["label"] for r in rows], int), np.array([r["teacher"] for r in rows], int)
 
-        def score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            for texts, sources, langs in batches:
-                odds = np.zeros((len(texts), 2))
-                for i, (t, s, g) in enumerate(zip(texts, sources, langs, strict=True)):
-                    t = t.as_py() or ""
-                    odds[i] = (content_view(t) @ content[:-1] + content[-1],
-                               record_view(t, s.as_py(), g.as_py()) @ record[:-1] + record[-1])
-                yield pa.array(odds_to_chance(odds @ combined[:-1] + combined[-1]))
 
-        return F.arrow_udf(score, "double", F.ArrowUDFType.SCALAR_ITER)(text, source.cast("string"), lang.cast("string"))
+def surest(scored: DataFrame, count: int, sure: float) -> DataFrame:
+    """Up to ``count`` documents (doc_id, label, teacher) that each view is surest of for each label.
+
+    Sources take turns: first the surest document of each, then the second of each, and so on.
+    """
+    odds = F.array(F.struct(F.lit(0).alias("teacher"), F.col("content").alias("odds")), F.struct(F.lit(1).alias("teacher"), F.col("record").alias("odds")))
+    told = scored.select("doc_id", "source", F.explode(odds).alias("o")).select("doc_id", "source", "o.*").where(F.abs("odds") >= float(np.log(sure / (1 - sure))))
+    told = told.withColumn("label", (F.col("odds") > 0).cast("int"))
+    order = [F.desc(F.abs("odds")), F.xxhash64("doc_id")]
+    turn = F.row_number().over(Window.partitionBy("teacher", "label", "source").orderBy(*order))
+    told = told.withColumn("turn", turn).where(F.col("turn") <= count)
+    place = F.row_number().over(Window.partitionBy("teacher", "label").orderBy("turn", *order))
+    return told.withColumn("place", place).where(F.col("place") <= count).select("doc_id", "label", "teacher")
 
 
-def fit(docs: DataFrame, labels: DataFrame, rounds: int = 4, sample: int = 3000, sure: float = 0.98) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, rounds: int = 2, sample: int = 3000, sure: float = 0.98) -> QualityModel:
     """Co-train on ``docs`` (doc_id, text, source, lang) and ``labels`` (doc_id, quality 0 or 1).
 
-    Learns from about ``sample`` documents of each label and as many unlabelled ones.  A view
-    passes on the documents of which it is ``sure``.  Without both labels there is nothing to tell
+    Learns from about ``sample`` labelled documents of each label, a third of which only calibrates, and in each round from
+    up to half as many of each label that the other view is ``sure`` of.  Without both labels there is nothing to tell
     apart: every document then scores as the only label there is, and 1 if there is none.
     """
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    rows = docs.select("doc_id", "text", F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang")).join(
-        known, "doc_id", "left").withColumn("label", F.coalesce("label", F.lit(2)))
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if not {0, 1} <= sizes.keys():
-        return QualityModel([np.zeros(PAIRS + 3), np.zeros(NAMES + 4)], np.array([0, 0, -50.0 if 0 in sizes else 50.0]))
-
-    def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [np.r_[content_view(r["text"] or ""), record_view(r["text"] or "", r["source"], r["lang"])].astype(np.float32)
-                    for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["label"], pa.array([r.tobytes() for r in rows], pa.binary())], ["label", "view"])
-
-    drawn = rows.sampleBy("label", {k: min(1.0, sample / n) for k, n in sizes.items()}, seed=1)
-    drawn = drawn.select("label", "text", "source", "lang").mapInArrow(views, "label int, view binary").collect()
-    both, label = np.array([np.frombuffer(r["view"], np.float32) for r in drawn]), np.array([r["label"] for r in drawn])
-    return co_train([both[:, : PAIRS + 2], both[:, PAIRS + 2 :]], label, rounds, sure)
-
-
-def co_train(views: list[np.ndarray], label: np.ndarray, rounds: int, sure: float) -> QualityModel:
-    """``label``: 0, 1, or 2 for unknown.  A third of the labelled rows only calibrates."""
-    apart = (np.arange(len(label)) % 3 == 0) & (label < 2)
-    if len(set(label[apart])) < 2 or len(set(label[~apart & (label < 2)])) < 2:
-        apart = label < 2  # too few rows to keep some apart
-        taught = [np.where(apart, label, 2) for _ in views]
-    else:
-        taught = [np.where(apart, 2, label) for _ in views]
-    free = label == 2
+    rows = docs.select("doc_id", "text", "source", "lang")
+    views, label, _ = views_of(labelled_sample(rows, labels, "quality", sample).withColumn("teacher", F.lit(-1)))
+    if len(set(label)) < 2:
+        return QualityModel([np.zeros(PAIRS + 3), np.zeros(NAMES + 4)], np.array([0, 0, -50.0 if 0 in label else 50.0]))
+    apart = np.arange(len(label)) % 3 == 0
+    if len(set(label[apart])) < 2 or len(set(label[~apart])) < 2:
+        apart = np.ones(len(label), bool)  # too few rows to keep some apart
+    taught = ~apart if not apart.all() else apart
+    weights = [fit_logistic(view[taught], label[taught]) for view in views]
     for _ in range(rounds):
-        weights = [fit_logistic(view[own < 2], own[own < 2]) for view, own in zip(views, taught, strict=True)]
-        for teacher, pupil in ((0, 1), (1, 0)):
-            chance = odds_to_chance(views[teacher] @ weights[teacher][:-1] + weights[teacher][-1])
-            told = free & (taught[pupil] == 2) & (np.maximum(chance, 1 - chance) >= sure)
-            taught[pupil] = np.where(told, chance > 0.5, taught[pupil]).astype(int)
-    weights = [fit_logistic(view[own < 2], own[own < 2]) for view, own in zip(views, taught, strict=True)]
+        odds = odds_column(F.col("text"), F.col("source"), F.col("lang"), weights)
+        scored, path = stored(rows.where("doc_id is not null").select("doc_id", F.col("source").cast("string").alias("source"), odds.alias("odds")).select(
+            "doc_id", "source", "odds.*"), "scored")  # stored, as the labels should meet ids and not texts
+        free = scored.join(labels.where("quality in (0, 1)").select("doc_id").distinct(), "doc_id", "left_anti")
+        told, told_path = stored(surest(free, sample // 2, sure), "told")
+        new, new_label, teacher = views_of(rows.join(F.broadcast(told), "doc_id"))
+        weights = [fit_logistic(np.concatenate([view[taught], more[teacher != pupil]]), np.concatenate([label[taught], new_label[teacher != pupil]]))
+                   for pupil, (view, more) in enumerate(zip(views, new, strict=True))]
+        remove(docs.sparkSession, path)
+        remove(docs.sparkSession, told_path)
     odds = np.stack([view @ w[:-1] + w[-1] for view, w in zip(views, weights, strict=True)], axis=1)
     return QualityModel(weights, fit_logistic(odds[apart], label[apart]))

@@ -65,3 +65,9 @@ def test_nearest_match_brute_force(spark, monkeypatch):
         hits += len({i for i, _ in ranks.values()} & set(wanted))
     assert hits > 0.95 * 20 * len(found)
     assert [i for i, _ in (found[500][k] for k in range(1, 21))] == [7, *range(501, 520)]
+
+
+def test_quotes_in_tags_only_count_after_an_equals_sign():
+    costs = {"p": 0.1, "article": 0.1}
+    assert html_text.main_text("<article><p title=don't>It's here</p><p>more words follow now</p></article>", costs) == "It's here\nmore words follow now"
+    assert html_text.main_text("<p title='a > b'>one two</p><p>three " + "<a " * 50_000, costs) == "one two\nthree" + " <a" * 50_000
