@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from registrar.llm import bpe, mixing, quality, simhash, toxicity
 from registrar.llm.jobs import WORD, table
-from registrar.llm.tables import stored
+from registrar.llm.tables import labelled_sample, stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,8 +22,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def civil_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity below 0.7."""
-    labels = table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    taught = labelled_sample(docs.select("doc_id", "text"), table(spark, sf_dir, "labels"), "toxic", 1500)
+    model = toxicity.fit(taught, label_col="label")
     return docs.where(model.score_column(F.col("text")) < 0.7)
 
 
