@@ -71,3 +71,8 @@ def grade_strength(code: Column) -> Column:
             .when(code == FAIL_CODE, F.lit(0))
             .when(code == PASS_CODE, F.lit(1))
             .otherwise(code))
+
+
+def grade_order(grade: Column, code: Column) -> Column:
+    """Orders the grade texts of one pair by strength; of texts with the same mark the shorter is better."""
+    return F.struct(grade_strength(code).alias("strength"), (-F.coalesce(F.length(grade), F.lit(0))).alias("brevity"))

@@ -14,13 +14,17 @@ answered by joins and a group-by, with no Python.
 
 from __future__ import annotations
 
-import json
-
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from registrar.functions import trees as trees_of
+
+# Trees are read in Python workers, which need not have this package on their path.
+cloudpickle.register_pickle_by_value(trees_of)
+
 NODES = ("array<struct<path: array<int>, type: string, course_ref: string, n_terms: int, "
          "valid: boolean>>")
 # Sorts an operator token after every token of the term it closes.
@@ -33,13 +37,10 @@ def parsed_nodes(tree: Column) -> Column:
     A course node needs its id as text, an operator at least one term.
     """
     def parse(trees: pa.Array) -> pa.Array:
-        def refuse(constant: str) -> None:
-            raise ValueError(constant)
-
         def nodes(text: str) -> list[dict]:
             try:
-                todo = [([], json.loads(text, parse_constant=refuse))]
-            except (ValueError, RecursionError):
+                todo = [([], trees_of.parse(text))]
+            except ValueError:
                 todo = [([], None)]
             found = []
             while todo:
@@ -78,15 +79,9 @@ def tree_nodes(trees: DataFrame) -> DataFrame:
 def without_courses(tree: Column, gone: Column) -> Column:
     """A JSON tree without the leaves that name one of the ``gone`` ids; null if nothing is left."""
     def prune(trees: pa.Array, gone: pa.Array) -> pa.Array:
-        def kept(node: dict, ids: set[str]) -> dict | None:
-            if "terms" not in node:
-                return None if node.get("courseID") in ids else node
-            terms = [t for t in (kept(term, ids) for term in node["terms"]) if t]
-            return {**node, "terms": terms} if terms else None
-
-        left = [kept(json.loads(t), set(ids)) if t and ids else None
+        left = [trees_of.prune(trees_of.parse(t), lambda leaf, ids=set(ids): leaf.get("courseID") in ids) if t and ids else None
                 for t, ids in zip(trees.to_pylist(), gone.to_pylist())]
-        return pa.array([json.dumps(t, ensure_ascii=False) if t else None for t in left], pa.string())
+        return pa.array([trees_of.dump(t) if t else None for t in left], pa.string())
 
     return F.when(gone.isNull(), tree).otherwise(
         F.arrow_udf(prune, "string", F.ArrowUDFType.SCALAR)(tree, gone))

@@ -318,7 +318,8 @@ def load_enrollments(student_grades: DataFrame, clean_students: DataFrame,
     """Known student and section, a grade of the course's kind, best row per pair.
 
     Imports take no seat.  Among passing rows of one (student, section) pair a
-    graded row beats null, a higher mark a lower one and PASS beats FAIL.
+    graded row beats null, a higher mark a lower one and PASS beats FAIL.  Of two texts
+    for one mark (75 and 075) the shorter is kept.
     """
     students = clean_students.select(F.col("id").alias("student_id"),
                                      F.lit(True).alias("_student")).distinct()
@@ -336,7 +337,7 @@ def load_enrollments(student_grades: DataFrame, clean_students: DataFrame,
     passing = (F.col("_student").isNotNull() & F.col("_section").isNotNull()
                & ~F.coalesce(bad_grade, F.lit(False)) & ~F.coalesce(wrong_kind, F.lit(False)))
     best = (df.filter(passing).groupBy("student_id", "section_id")
-            .agg(F.max(grades.grade_strength(F.col("code"))).alias("_best")))
+            .agg(F.max(grades.grade_order(g, F.col("code"))).alias("_best")))
     df = df.join(best, ["student_id", "section_id"], "left")
     return df.select(
         "student_id", "section_id", "grade", "code",
@@ -344,5 +345,5 @@ def load_enrollments(student_grades: DataFrame, clean_students: DataFrame,
                 (F.col("_section").isNull(), "NO_SECTION"),
                 (bad_grade, "BAD_GRADE"),
                 (wrong_kind, "WRONG_KIND"),
-                (grades.grade_strength(F.col("code")) < F.col("_best"), "SUPERSEDED"))
+                (grades.grade_order(g, F.col("code")) < F.col("_best"), "SUPERSEDED"))
         .alias("status"))

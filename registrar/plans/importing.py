@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.operators import ordered
-from registrar.operators.snapshot import Validation
+from registrar.operators.snapshot import Snapshot, Validation
 from registrar.session import checkpoint_dir
-from registrar.sources.snapshot_io import write_snapshot, write_table
+from registrar.sources.snapshot_io import read_snapshot, write_snapshot, write_table
 
 # Snapshot table, the status attribute of Validation, and the key columns of its rows.
 REFUSAL_SOURCES = [
@@ -98,9 +98,9 @@ def new_import_folder(spark: SparkSession) -> str:
 def remap_ids(v: Validation) -> DataFrame:
     """Fresh dense ids 1, 2, 3... per table in ascending order of the old id.
 
-    Covers accepted departments, majors, semesters, sections and classes.  The
-    numbering is a running count keyed by table, balanced across tasks, so it
-    does not depend on input order or partitioning.
+    Covers accepted departments, majors, semesters, sections and classes.  All rows are
+    numbered in one order of table and old id, from which each table's first number is
+    taken, so the result does not depend on input order or partitioning.
     """
     snap = v.snapshot
     olds = (snap.department.select(F.lit("department").alias("table"),
@@ -113,8 +113,47 @@ def remap_ids(v: Validation) -> DataFrame:
                                              F.col("id").alias("old_id")))
             .unionByName(snap.section_class.select(F.lit("section_class").alias("table"),
                                                    F.col("id").alias("old_id"))))
-    ranked = ordered.rank_within(olds, "table", "old_id")
-    return ranked.select("table", "old_id", F.col("rank").cast("long").alias("new_id"))
+    placed = ordered.numbered(olds, "table", "old_id")
+    first = placed.groupBy("table").agg(F.min("index").alias("first"))
+    return placed.join(F.broadcast(first), "table").select(
+        "table", "old_id", (F.col("index") - F.col("first") + 1).alias("new_id"))
+
+
+# Columns that refer to a renumbered table, and that table.
+REFERENCES = {
+    "department": {"id": "department"},
+    "major": {"id": "major", "department_id": "department"},
+    "semester": {"id": "semester"},
+    "student": {"major_id": "major"},
+    "major_course": {"major_id": "major"},
+    "section": {"id": "section", "semester_id": "semester"},
+    "section_class": {"id": "section_class", "section_id": "section"},
+    "enrollment": {"section_id": "section"},
+}
+
+
+def renumber(snap: Snapshot, id_map: DataFrame) -> Snapshot:
+    """The snapshot with fresh ids, in the rows that own them and in every reference to them."""
+    changed = {}
+    for name, columns in REFERENCES.items():
+        df = order = getattr(snap, name)
+        for column, table in columns.items():
+            df = apply_id_map(df, column, id_map, table)
+        changed[name] = df.select(*order.columns)
+    return snap.with_tables(**changed)
+
+
+def links(snap: Snapshot) -> DataFrame:
+    """Ids and references of eight tables as one table, null where a table lacks the column."""
+    kinds = {"id": "long", "department_id": "long", "major_id": "long", "semester_id": "long", "section_id": "long",
+             "course_id": "string", "student_id": "long", "instructor_id": "long"}
+    out = None
+    for name in REFERENCES:
+        df = getattr(snap, name)
+        part = df.select(F.lit(name).alias("table"), *[
+            (F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()])
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def apply_id_map(df: DataFrame, column: str, id_map: DataFrame, table: str) -> DataFrame:
@@ -142,3 +181,14 @@ def import_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remap_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fresh dense ids for accepted departments, majors, semesters, sections, classes."""
     return remap_ids(Validation.of(spark, tables_dir))
+
+
+def renumber_snapshot_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Import the folder under fresh ids and write the snapshot to ``target``; return its ids and references.
+
+    ``target`` is a new folder; the default is one beside the checkpoints.
+    """
+    v = Validation.of(spark, tables_dir)
+    target = target or new_import_folder(spark)
+    write_snapshot(renumber(v.snapshot, remap_ids(v)), target)
+    return links(read_snapshot(spark, target))

@@ -238,7 +238,8 @@ enr_s AS (
               WHEN kind = 'INVALID' THEN 'BAD_GRADE'
               WHEN (kind = 'MARK' AND is_pf_grading) OR (kind IN ('PASS', 'FAIL')
                     AND NOT is_pf_grading) THEN 'WRONG_KIND'
-              WHEN strength < (SELECT max(b.strength) FROM enr_y b
+              WHEN (strength, -coalesce(length(grade), 0)) < (
+                               SELECT max((b.strength, -coalesce(length(b.grade), 0))) FROM enr_y b
                                WHERE b.student_id = enr_y.student_id
                                AND b.section_id = enr_y.section_id AND b.passing)
                 THEN 'SUPERSEDED'

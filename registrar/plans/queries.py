@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.operators import catalog as C
+from registrar.operators import curriculum
 from registrar.operators import enrollment as E
 from registrar.operators import grades as G
 from registrar.operators import prerequisites as P
@@ -523,3 +524,8 @@ def double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def degree_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each student is through their major, and the credits earned."""
     return reports.degree_progress(_v(spark, tables_dir).snapshot)
+
+
+def semesters_to_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fewest semesters that a new student needs to pass each course."""
+    return curriculum.semesters_to_course(_v(spark, tables_dir).snapshot)
