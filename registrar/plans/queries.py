@@ -20,6 +20,7 @@ from registrar.operators import curriculum
 from registrar.operators import enrollment as E
 from registrar.operators import grades as G
 from registrar.operators import prerequisites as P
+from registrar.operators import registration_log as L
 from registrar.operators import removal as R
 from registrar.operators import reports
 from registrar.operators import schedule as S
@@ -27,7 +28,7 @@ from registrar.operators import search as Q
 from registrar.operators import validate as V
 from registrar.operators.snapshot import Snapshot, Validation
 from registrar.session import checkpoint_dir
-from registrar.sources.snapshot_io import write_table
+from registrar.sources.snapshot_io import SCHEMAS, write_table
 
 
 def _v(spark: SparkSession, tables_dir: str) -> Validation:
@@ -360,11 +361,12 @@ def allocate_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.allocate_seats(v.snapshot, _enroll_rows(v))
 
 
-def _write_changed(snap: Snapshot, tables: list[str], target: str | None) -> None:
-    """Write the changed tables to ``target``, or to a new folder beside the checkpoints."""
+def _write_changed(snap: Snapshot, tables: list[str], target: str | None) -> str:
+    """Write the changed tables to ``target``, or to a new folder beside the checkpoints; return the folder."""
     folder = target or f"{checkpoint_dir(snap.spark).rstrip('/')}/snapshot-{uuid.uuid4().hex}"
     for name in tables:
         write_table(getattr(snap, name), folder, name)
+    return folder.rstrip("/")
 
 
 def enroll_batch(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -529,3 +531,14 @@ def degree_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 def semesters_to_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest semesters that a new student needs to pass each course."""
     return curriculum.semesters_to_course(_v(spark, tables_dir).snapshot)
+
+
+def enrollments_after_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The enrolments that a registration rush leaves behind: enrolments, drops and grade changes in order.
+
+    Writes the new enrolments, and the sections with the seats still free, to ``target``.
+    """
+    v = _v(spark, tables_dir)
+    statuses = L.replay(v.snapshot, L.in_order(v.exports.table("rush_requests")))
+    folder = _write_changed(L.after(v.snapshot, statuses), ["enrollment", "section"], target)
+    return spark.read.schema(SCHEMAS["enrollment"]).parquet(f"{folder}/enrollment")

@@ -122,6 +122,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "section_classes": SECTION_CLASSES,
     "student_grades": STUDENT_GRADES,
     "registration_requests": REGISTRATION_REQUESTS,
+    "rush_requests": REGISTRATION_REQUESTS,
     "search_requests": SEARCH_REQUESTS,
     "timetable_requests": TIMETABLE_REQUESTS,
     "listing_requests": LISTING_REQUESTS,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from registrar.operators import enrollment as E
 from registrar.operators import grades as G
 from registrar.operators.snapshot import Validation
+from registrar.plans import queries as jobs
 from registrar.sources.exports import REGISTRATION_REQUESTS
 from registrar.streaming import enrollment_stream as ES
 from tests.builders import course, klass, section, student, validation
@@ -155,7 +156,10 @@ def test_stream_in_several_batches_equals_batch(spark, data_dir, tmp_path):
 
 
 def serial_log_replay(snap, requests):
-    """Enrolments, drops and grade changes one at a time, straight from the rules."""
+    """Enrolments, drops and grade changes one at a time, straight from the rules.
+
+    Returns each request's status, what each student then holds, and the seats left.
+    """
     sections = {r.id: r for r in snap.section.collect()}
     courses = {r.id: r for r in snap.course.collect()}
     seats = {sid: r.left_capacity for sid, r in sections.items()}
@@ -231,7 +235,7 @@ def serial_log_replay(snap, requests):
             else:
                 v = "INTEGRITY_VIOLATION"
         out[r.request_id] = v
-    return out
+    return out, held, seats
 
 
 def test_registration_log_equals_serial_replay(spark, data_dir, tmp_path):
@@ -241,7 +245,7 @@ def test_registration_log_equals_serial_replay(spark, data_dir, tmp_path):
     v = Validation.of(spark, os.path.join(data_dir, "sf0.001"))
     snap = v.snapshot
     log = v.exports.registration_requests
-    expected = serial_log_replay(snap, E.one_per_request(log, "ENROLL").select(
+    expected, _, _ = serial_log_replay(snap, E.one_per_request(log, "ENROLL").select(
         "request_id", "seq", "student_id", "section_id", "grade",
         F.lit("ENROLL").alias("action")).unionByName(
         E.one_per_request(log, "DROP").select("request_id", "seq", "student_id", "section_id",
@@ -263,3 +267,14 @@ def test_registration_log_equals_serial_replay(spark, data_dir, tmp_path):
                 for r in RS.run(snap, source, str(tmp_path / "work"),
                                 max_files_per_trigger=1).collect()}
     assert streamed == expected
+
+
+def test_a_rush_leaves_the_enrolments_of_a_serial_replay(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    v = Validation.of(spark, folder)
+    log = v.exports.table("rush_requests").distinct().orderBy("seq", "request_id").collect()
+    _, held, seats = serial_log_replay(v.snapshot, log)
+    found = jobs.enrollments_after_log(spark, folder, str(tmp_path)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(((u, x, g) for u, mine in held.items() for x, g in mine.items()), key=str)
+    assert {tuple(r) for r in found} != {tuple(r) for r in v.snapshot.enrollment.collect()}
+    assert {r["id"]: r["left_capacity"] for r in spark.read.parquet(f"{tmp_path}/section").collect()} == seats
