@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions.clash import classes_clash
 from registrar.operators.grades import passed_courses
+from registrar.operators.search import prerequisites_met_for
 from registrar.operators.snapshot import Snapshot
 
 
@@ -57,3 +58,49 @@ def degree_progress(snap: Snapshot) -> DataFrame:
     return (students.join(needed, "major_id", "left").join(earned, "student_id", "left")
             .select("student_id", "major_id",
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]))
+
+
+def unmet_demand(snap: Snapshot, judged: DataFrame) -> DataFrame:
+    """Students of each course and term who asked for a seat, got one, or only met full sections.
+
+    ``judged`` has student_id, section_id and the verdict of each request; those of unknown
+    students or sections don't count.  A student counts once in each column.
+    """
+    sections = snap.section.select(F.col("id").alias("section_id"), "course_id", "semester_id")
+    students = snap.student.select(F.col("id").alias("student_id"))
+    got, full = F.col("verdict") == "SUCCESS", F.col("verdict") == "COURSE_IS_FULL"
+    return (judged.join(sections, "section_id").join(students, "student_id", "left_semi")
+            .groupBy("course_id", "semester_id", "student_id").agg(F.bool_or(got).alias("got"), F.bool_or(full).alias("full"))
+            .groupBy("course_id", "semester_id")
+            .agg(F.count(F.lit(1)).alias("asked"), F.count_if("got").alias("seated"),
+                 F.count_if(F.col("full") & ~F.col("got")).alias("turned_away")))
+
+
+def expected_demand(snap: Snapshot) -> DataFrame:
+    """Students who still need each compulsory course, and those of them taking it or ready for it.
+
+    Students who passed a course are taken off the size of its majors, so students are never paired
+    with the courses they have yet to take, except where they passed part of a course's prerequisites.
+    """
+    students = snap.student.select(F.col("id").alias("student_id"), "major_id").distinct()
+    links = snap.major_course.where("is_compulsory").select("major_id", "course_id").distinct()
+    passed = passed_courses(snap)
+
+    def per_course(pairs: DataFrame, name: str) -> DataFrame:
+        """Students of (student_id, course_id) for whose major the course is compulsory."""
+        return (pairs.distinct().join(students, "student_id").join(links, ["major_id", "course_id"], "left_semi")
+                .groupBy("course_id").agg(F.count(F.lit(1)).alias(name)))
+
+    everyone = (links.join(students.groupBy("major_id").agg(F.count(F.lit(1)).alias("_n")), "major_id", "left")
+                .groupBy("course_id").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("all")))
+    sections = snap.section.select(F.col("id").alias("section_id"), "course_id")
+    taking = snap.enrollment.where("grade is null").join(sections, "section_id").select("student_id", "course_id")
+    met = prerequisites_met_for(snap, students)
+    trees = snap.prerequisite.select("course_id").distinct().withColumn("has_tree", F.lit(True))
+    counts = everyone
+    for pairs, name in ((passed, "passed"), (taking.join(passed, ["student_id", "course_id"], "left_anti"), "taking"),
+                        (met.join(passed, ["student_id", "course_id"], "left_anti"), "met")):
+        counts = counts.join(per_course(pairs, name), "course_id", "left")
+    counts = counts.join(trees, "course_id", "left").fillna(0)
+    needing = F.col("all") - F.col("passed")
+    return counts.select("course_id", needing.alias("needing"), "taking", F.when(F.col("has_tree"), F.col("met")).otherwise(needing).alias("ready"))

@@ -542,3 +542,16 @@ def enrollments_after_log(spark: SparkSession, tables_dir: str, target: str | No
     statuses = L.replay(v.snapshot, L.in_order(v.exports.table("rush_requests")))
     folder = _write_changed(L.after(v.snapshot, statuses), ["enrollment", "section"], target)
     return spark.read.schema(SCHEMAS["enrollment"]).parquet(f"{folder}/enrollment")
+
+
+def unmet_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many students asked for a seat in each course, got one, or were turned away from full sections."""
+    v = _v(spark, tables_dir)
+    asked = L.in_order(_enroll_rows(v))
+    verdicts = E.enroll_batch(v.snapshot, asked).verdicts.select("request_id", "verdict")
+    return reports.unmet_demand(v.snapshot, asked.join(verdicts, "request_id"))
+
+
+def expected_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many students still need each compulsory course, and how many of them could take it next."""
+    return reports.expected_demand(_v(spark, tables_dir).snapshot)
