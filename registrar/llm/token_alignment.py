@@ -29,7 +29,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: Where a text can be cut without changing its tokens.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of text that a worker aligns at once, and parts of texts that it remembers.
-AT_ONCE, PARTS_KEPT = 1_000_000, 1_000_000
+AT_ONCE, PARTS_KEPT = 1_000_000, 250_000
 
 
 class ByteTokenizer:
@@ -103,6 +103,20 @@ def same_bytes(a: list[bytes], b: list[bytes], spare: np.ndarray) -> np.ndarray:
     return np.array([ids.get(token, -1) for token in a])
 
 
+def packed(ids: np.ndarray, ends: np.ndarray, size: int) -> pa.BinaryArray:
+    """Rows of ids as bytes, two for each id if the vocabulary's ``size`` allows; far cheaper to store than lists."""
+    data = ids.astype(np.uint16 if size <= 1 << 16 else np.uint32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * data.itemsize).astype(np.int32)), pa.py_buffer(data)])
+
+
+def unpacked(rows: pa.BinaryArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``packed`` rows, and where each row begins and ends among them."""
+    kind = np.dtype(np.uint16 if size <= 1 << 16 else np.uint32)
+    ends = np.frombuffer(rows.buffers()[1], np.int32, len(rows) + 1, 4 * rows.offset).astype(np.int64)
+    data = np.frombuffer(rows.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    return np.frombuffer(data.tobytes(), kind), (ends - ends[0]) // kind.itemsize
+
+
 class Aligner:
     """Tables of both vocabularies, and the alignment of whole lists of texts."""
 
@@ -134,20 +148,20 @@ class Aligner:
         owner, link_a, link_b = doc[from_a], a[from_a], b[from_b]
         same = self.partner[link_a] == link_b
         per_doc = lambda owners: np.bincount(owners, minlength=len(texts))
-        starts = lambda owners: pa.array(np.r_[0, np.cumsum(per_doc(owners))].astype(np.int32))
+        starts = lambda owners: np.r_[0, np.cumsum(per_doc(owners))]
         pairs, times = np.unique((owner << 40 | link_a * len(self.b.tokens) + link_b)[~same], return_counts=True)
         other = pa.StructArray.from_arrays([pa.array(pairs & ((1 << 40) - 1)), pa.array(times)], ["pair", "times"])
         return pa.StructArray.from_arrays(
             [*map(pa.array, counts), pa.array(per_doc(doc[last_a])), pa.array(per_doc(owner)), pa.array(groups, pa.string()),
-             pa.ListArray.from_arrays(starts(owner[same]), pa.array(link_a[same].astype(np.int32))),
-             pa.ListArray.from_arrays(starts(pairs >> 40), other)],
+             packed(link_a[same], starts(owner[same]), len(self.a.tokens)),
+             pa.ListArray.from_arrays(pa.array(starts(pairs >> 40).astype(np.int32)), other)],
             ["n_a", "n_b", "n_groups", "n_links", "groups", "same", "other"])
 
 
 def aligned_column(text: Column, a_path: str, b_path: str) -> Column:
     """Numbers of tokens, groups and links of a text, its groups as text, and its links.
 
-    ``same`` holds the first tokenizer's id of each link between equal bytes, ``other`` the remaining pairs
+    ``same`` holds the first tokenizer's id of each link between equal bytes (packed), ``other`` the remaining pairs
     (first id times the second vocabulary's size plus second id) with how often the text links them.
     """
 
@@ -163,7 +177,7 @@ def aligned_column(text: Column, a_path: str, b_path: str) -> Column:
                     texts, size = [], 0
             yield pa.concat_arrays([*done, aligner.align(texts)])
 
-    kind = ("struct<n_a: long, n_b: long, n_groups: long, n_links: long, groups: string, same: array<int>, "
+    kind = ("struct<n_a: long, n_b: long, n_groups: long, n_links: long, groups: string, same: binary, "
             "other: array<struct<pair: long, times: long>>>")
     return F.arrow_udf(align, kind, F.ArrowUDFType.SCALAR_ITER)(text)
 
@@ -174,7 +188,7 @@ def counted(table: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            total += np.bincount(batch["same"].flatten().to_numpy(), minlength=size)
+            total += np.bincount(unpacked(batch["same"], size)[0], minlength=size)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["id", "times"])
 
     totals = np.zeros(size, np.int64)
@@ -209,8 +223,8 @@ def align(docs: DataFrame, a_path: str, b_path: str, text_col: str = "text", kee
     tops = spark.createDataFrame(pa.table({"b": np.arange(width), "most": most}))
 
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            ids, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        for rows in batches:
+            ids, ends = unpacked(rows, len(same))
             sums = [np.r_[0, np.cumsum(values[ids])][ends] for values in (same, best.astype(np.int64))]
             yield pa.StructArray.from_arrays([pa.array(np.diff(s)) for s in sums], ["count_sum", "n_best"])
 
