@@ -30,7 +30,7 @@ WORD_END = "</w>"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACES, CONTROLS = re.compile(f"[{SPACE}]+"), re.compile("[\x1c-\x1f]")
 #: A worker forgets its pieces or words beyond these numbers, so its memory stays bounded; it then works them out anew.
-PIECES_KEPT, WORDS_KEPT = 300_000, 400_000
+PIECES_KEPT, WORDS_KEPT = 200_000, 300_000
 #: Entries of an automaton's transition table, of 8 bytes each.
 TRANSITIONS = 1 << 20
 
