@@ -14,7 +14,7 @@ Three shapes occur:
 A list or enum in an untyped position is written as ``[class name, value]``;
 :func:`unwrap` removes that wrapper wherever it may appear.  Each file is one
 JSON document read by one task, so a large export should be split over many
-files (every file is read and the rows unioned).  The readers return tables
+files (every file is read and the rows unioned; a key may occur in several).  The readers return tables
 with the Parquet export schemas of :mod:`registrar.sources.exports`.
 """
 
@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from registrar.sources.exports import SCHEMAS
 
@@ -49,15 +50,28 @@ def _documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("wholetext", "true").text(path)
 
 
-def _array_items(spark: SparkSession, path: str) -> DataFrame:
-    """(pos, item) for each element of each file's top-level JSON array, as text."""
-    return _documents(spark, path).select(
-        F.posexplode(F.from_json("value", "array<string>")).alias("pos", "item"))
+def _array_items(docs: DataFrame) -> DataFrame:
+    """(other columns, pos, item) for each element of each document's JSON array, as text."""
+    return docs.select(*[c for c in docs.columns if c != "value"],
+                       F.posexplode(F.from_json("value", "array<string>")).alias("pos", "item"))
+
+
+def _documents_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """(value, start): each file's text and how many array elements the files before it hold.
+
+    Files follow each other by path.  The running sum sees one short row per file.
+    """
+    docs = (spark.read.option("wholetext", "true").text(path)
+            .select("value", F.col("_metadata.file_path").alias("file")))
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = docs.select("file", F.json_array_length("value").alias("n")).select(
+        "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return docs.join(starts, "file").select("value", "start")
 
 
 def read_entity_exports(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Typed rows of an entity array: department, major, semester, course or user."""
-    items = _array_items(spark, path).select("item")
+    items = _array_items(_documents(spark, path)).select("item")
     tag = tag_suffix(F.get_json_object("item", "$['@type']"))
     if kind == "user":
         items = items.filter(tag.isin(*USER_TAGS))
@@ -195,10 +209,11 @@ def read_request_lists(spark: SparkSession, path: str, kind: str,
 
     kind: ``search`` (15 arguments), ``enroll`` (student id, section id) or
     ``timetable`` (student id, epoch day).  ``request_id`` (and ``seq`` for
-    enrolments) is ``first_request_id`` plus the position in the file.
+    enrolments) is ``first_request_id`` plus the position in the log, whose files
+    follow each other by path.
     """
-    items = _array_items(spark, path).select(
-        "pos", F.from_json(unwrap(F.col("item")), "array<string>").alias("a"))
+    items = _array_items(_documents_in_order(spark, path)).select(
+        (F.col("start") + F.col("pos")).alias("pos"), F.from_json(unwrap(F.col("item")), "array<string>").alias("a"))
     rid = (F.lit(first_request_id) + F.col("pos")).cast("long")
 
     def arg(i: int) -> Column:
