@@ -7,9 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from registrar.operators import reports, search
+from registrar.operators import reports, search, text_index
 from registrar.operators.snapshot import Validation
-from registrar.plans import queries as jobs
 from tests import builders as b
 
 FLAGS = ("ignore_full", "ignore_conflict", "ignore_passed", "ignore_missing_prerequisites")
@@ -66,13 +65,42 @@ def test_search_filters_and_pages(spark, school, monkeypatch, stretch):
     assert found == {i: want for i, (_, want) in enumerate(CASES)}
 
 
-def test_each_filter_alone_equals_the_combined_search(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    v = Validation.of(spark, folder)
-    everything = v.exports.search_requests.withColumns({"page_size": F.lit(1_000_000), "page_index": F.lit(0), **{f: F.lit(False) for f in FLAGS}})
-    text = everything.where("cid is not null").withColumns({c: F.lit(None).cast(dict(everything.dtypes)[c]) for c in ("name", "instructor", "day_of_week", "class_time", "locations")})
-    want = search.search_courses(v.snapshot, text.withColumn("course_type", F.lit("ALL"))).select("request_id", "section_id")
-    assert sorted(want.collect()) == sorted(jobs.search_by_course_id(spark, folder).select("request_id", "section_id").collect())
+ARGUMENTS = {"cid": "search_by_course_id", "name": "search_by_name", "instructor": "search_by_instructor", "course_type": "search_by_course_type",
+             **{a: "search_by_class_slot" for a in ("day_of_week", "class_time", "locations")}, **{f: f"search_{f}" for f in FLAGS}}
+
+
+def test_each_filter_alone(spark, school):
+    """A filter answers only requests that use it; where it stands alone, it finds what the whole search finds."""
+    rows = spark.createDataFrame([request(i, **changes) for i, (changes, _) in enumerate(CASES)], b.SCHEMAS["search_requests"])
+    for filter_name in set(ARGUMENTS.values()):
+        found = {}
+        for r in getattr(search, filter_name)(school, rows).collect():
+            found.setdefault(r["request_id"], []).append(r["section_id"])
+        want = {i: sorted(sections) for i, (changes, sections) in enumerate(CASES)
+                if sections and {ARGUMENTS.get(a) for a in changes if changes[a] != []} - {None} == {filter_name}}
+        assert {i: sorted(sections) for i, sections in found.items()} == want, filter_name
+
+
+@pytest.mark.parametrize("filter_name", ["search_by_course_id", "search_by_name", "search_by_instructor", "search_by_class_slot", "search_by_course_type", "search_ignore_full"])
+def test_looked_up_sections_equal_a_full_comparison(spark, data_dir, filter_name):
+    conditions = {"search_by_course_id": search._course_id_ok, "search_by_name": search._name_ok, "search_by_instructor": search._instructor_ok,
+                  "search_by_class_slot": search._slot_ok, "search_by_course_type": search._course_type_ok, "search_ignore_full": search._full_ok}
+    v = Validation.of(spark, os.path.join(data_dir, "odd"))
+    used = {"search_by_class_slot": "day_of_week IS NOT NULL OR class_time IS NOT NULL OR size(locations) > 0", "search_by_course_type": "course_type != 'ALL'", "search_ignore_full": "ignore_full",
+            **{f: f"{a} IS NOT NULL" for a, f in list(ARGUMENTS.items())[:3]}}[filter_name]
+    requests = v.exports.search_requests.where(used).join(v.snapshot.student.selectExpr("id AS student_id", "major_id"), "student_id", "left")
+    want = search.pairs(v.snapshot, requests, conditions[filter_name]).select("request_id", F.col("c_section_id").alias("section_id"))
+    found = getattr(search, filter_name)(v.snapshot, v.exports.search_requests)
+    assert not want.isEmpty() and want.exceptAll(found).isEmpty() and found.exceptAll(want).isEmpty()
+
+
+def test_text_index_equals_plain_comparison(spark):
+    rng = random.Random(2)
+    values = [""] + ["".join(rng.choices("ab%é数", k=rng.randint(1, 9))) for _ in range(150)]
+    texts = ["", "zzzz"] + ["".join(rng.choices("ab%é数", k=rng.randint(1, 6))) for _ in range(100)]
+    left, right = (spark.createDataFrame([(t,) for t in [*rows, None, rows[0]]], f"{name} string") for rows, name in ((texts, "text"), (values, "value")))
+    for lookup, holds in ((text_index.containing, str.__contains__), (text_index.beginning, str.startswith)):
+        assert sorted(map(tuple, lookup(left, right).collect())) == sorted({(t, v) for t in texts for v in values if holds(v, t)})
 
 
 def test_expected_demand_equals_a_plain_count(spark, data_dir):
