@@ -122,8 +122,9 @@ def links_within(members: DataFrame, least: float) -> DataFrame:
     known = marked.where("core").join(sums, "component").select("node", (F.col("core_copies") - F.col("copies")).alias("links"))
 
     def blocks(rows: DataFrame, total: str, size: int, name: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("node"), F.ceil(F.col(total) / size))
-        return rows.groupBy("component", part.alias(name)).agg(F.collect_list(F.struct("node", "copies", "core", "unit")).alias(name + "_rows"))
+        # Dealt by block as well, or one task would gather every block of a large component.
+        dealt = rows.withColumn(name, F.pmod(F.xxhash64("node"), F.ceil(F.col(total) / size))).repartition("component", name)
+        return dealt.groupBy("component", name).agg(F.collect_list(F.struct("node", "copies", "core", "unit")).alias(name + "_rows"))
 
     mixed = marked.join(sums.where("others > 0"), "component")
     pairs = blocks(mixed.where("not core"), "others", 1024, "other").join(blocks(mixed, "all", 4096, "every"), "component")
