@@ -158,6 +158,20 @@ class Aligner:
             ["n_a", "n_b", "n_groups", "n_links", "groups", "same", "other"])
 
 
+def in_pieces(align: Callable[[list[str]], pa.StructArray], batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Results for all texts in order, a piece at a time: they are several times as long as the texts, so no whole batch is held."""
+    for batch in batches:
+        texts, size = [], 0
+        for value in batch:
+            texts.append(value.as_py() or "")
+            size += len(texts[-1])
+            if size > AT_ONCE:
+                yield align(texts)
+                texts, size = [], 0
+        if texts:
+            yield align(texts)
+
+
 def aligned_column(text: Column, a_path: str, b_path: str) -> Column:
     """Numbers of tokens, groups and links of a text, its groups as text, and its links.
 
@@ -166,16 +180,7 @@ def aligned_column(text: Column, a_path: str, b_path: str) -> Column:
     """
 
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        aligner = Aligner(ByteTokenizer(a_path), PieceTokenizer(b_path))
-        for batch in batches:
-            texts, done, size = [], [], 0
-            for value in batch:
-                texts.append(value.as_py() or "")
-                size += len(texts[-1])
-                if size > AT_ONCE:
-                    done.append(aligner.align(texts))
-                    texts, size = [], 0
-            yield pa.concat_arrays([*done, aligner.align(texts)])
+        return in_pieces(Aligner(ByteTokenizer(a_path), PieceTokenizer(b_path)).align, batches)
 
     kind = ("struct<n_a: long, n_b: long, n_groups: long, n_links: long, groups: string, same: binary, "
             "other: array<struct<pair: long, times: long>>>")

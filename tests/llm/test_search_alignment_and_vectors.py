@@ -8,11 +8,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from registrar.llm import embedding_duplicates, jobs, lexical_search
+from registrar.llm import embedding_duplicates, jobs, lexical_search, token_alignment
 from registrar.llm.bpe import byte_symbols
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -110,3 +111,10 @@ def test_vector_links_equal_all_pairs(spark, spread):
 
 def test_no_vectors(spark):
     assert embedding_duplicates.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).collect() == []
+
+
+def test_alignment_holds_no_whole_batch_of_results(monkeypatch):
+    monkeypatch.setattr(token_alignment, "AT_ONCE", 10)
+    batches = [pa.array(["abcdef"] * 5), pa.array([None, "x" * 30]), pa.array([], pa.string())]
+    pieces = list(token_alignment.in_pieces(pa.array, iter(batches)))
+    assert [p.to_pylist() for p in pieces] == [["abcdef"] * 2, ["abcdef"] * 2, ["abcdef"], ["", "x" * 30]]
