@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions import calendar, weeks
-from registrar.functions.clash import classes_clash
+from registrar.functions.clash import clash_names, classes_clash
 from registrar.operators.snapshot import Snapshot
 
 SLOT = ["day", "week_mask", "class_begin", "class_end"]
@@ -37,6 +37,17 @@ def class_slots(snap: Snapshot) -> DataFrame:
             .join(sections, "section_id"))
 
 
+def section_slots(snap: Snapshot) -> DataFrame:
+    """(section_id, course_id, semester_id, left_capacity, full_name, slots) of every section.
+
+    Slots are the distinct times of its classes, null without classes.
+    """
+    slots = (snap.section_class.select("section_id", F.struct(*SLOT).alias("slot"))
+             .groupBy("section_id").agg(F.collect_set("slot").alias("slots")))
+    return (snap.section.select(F.col("id").alias("section_id"), "course_id", "semester_id",
+                                "left_capacity", "full_name").join(slots, "section_id", "left"))
+
+
 def clean_requests(snap: Snapshot, requests: DataFrame) -> DataFrame:
     """Distinct (student_id, section_id) requests whose student and section are clean,
     with the requested section's course_id and semester_id."""
@@ -178,23 +189,17 @@ def blocked_sections(snap: Snapshot, searches: DataFrame) -> DataFrame:
 def conflict_course_names(snap: Snapshot, requests: DataFrame) -> DataFrame:
     """Sorted distinct full names of the student's own sections that clash with the
     requested one (same course or clashing class, in its term); empty when none."""
-    req = clean_requests(snap, requests)
-    held = held_sections(snap)
-    same_course = (req.select("student_id", "section_id", "course_id", "semester_id")
-                   .join(held.select("student_id", "course_id", "semester_id",
-                                     F.col("section_id").alias("held_section_id")),
-                         ["student_id", "course_id", "semester_id"])
-                   .select("student_id", "section_id", "held_section_id"))
-    by_time = time_conflicts(snap, requests).select("student_id", "section_id",
-                                                    "held_section_id")
-    names = snap.section.select(F.col("id").alias("held_section_id"), "full_name")
-    hits = (same_course.unionByName(by_time).distinct().join(names, "held_section_id")
-            .groupBy("student_id", "section_id")
-            .agg(F.array_sort(F.collect_set("full_name")).alias("names")))
-    return (req.select("student_id", "section_id")
-            .join(hits, ["student_id", "section_id"], "left")
+    sections = section_slots(snap)
+    students = snap.student.select(F.col("id").alias("student_id")).distinct()
+    held = (snap.enrollment.select("student_id", "section_id").join(sections, "section_id")
+            .groupBy("student_id", "semester_id")
+            .agg(F.collect_list(F.struct("full_name", "course_id", "slots")).alias("held")))
+    names = clash_names(F.col("held"), F.col("course_id"), F.col("slots"))
+    return (requests.select("student_id", "section_id").distinct()
+            .join(students, "student_id", "left_semi").join(sections, "section_id")
+            .join(held, ["student_id", "semester_id"], "left")
             .select("student_id", "section_id",
-                    F.coalesce("names", F.array().cast("array<string>")).alias("names")))
+                    F.coalesce(names, F.array().cast("array<string>")).alias("names")))
 
 
 def semester_days(snap: Snapshot) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from registrar.operators import enrollment as E
 from registrar.operators import grades as G
+from registrar.operators import schedule as S
 from registrar.operators.snapshot import Validation
 from registrar.plans import queries as jobs
 from registrar.sources.exports import REGISTRATION_REQUESTS
@@ -278,3 +279,20 @@ def test_a_rush_leaves_the_enrolments_of_a_serial_replay(spark, data_dir, tmp_pa
     assert sorted(map(tuple, found), key=str) == sorted(((u, x, g) for u, mine in held.items() for x, g in mine.items()), key=str)
     assert {tuple(r) for r in found} != {tuple(r) for r in v.snapshot.enrollment.collect()}
     assert {r["id"]: r["left_capacity"] for r in spark.read.parquet(f"{tmp_path}/section").collect()} == seats
+
+
+def crowd(spark, students: int):
+    """A snapshot with one seat in section 10, and a request of each student for it."""
+    v = validation(spark, courses=[course("CX", "Course X")], course_sections=[section(10, "CX", 1, total=1)],
+                   section_classes=[klass(100, 10, "MONDAY", 3, 4)],
+                   users=[(900, "people.Instructor", "Alan,Turing", None, None), *map(student, range(1, students + 1))])
+    rows = [(i, i, i, 10) for i in range(1, students + 1)]
+    return v.snapshot, spark.createDataFrame(rows, "request_id long, seq long, student_id long, section_id long")
+
+
+def joins(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+
+def test_clash_names_meet_student_and_section_once(spark):
+    assert joins(S.conflict_course_names(*crowd(spark, 3))) <= 6
