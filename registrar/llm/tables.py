@@ -1,22 +1,9 @@
 """Intermediate tables in the checkpoint folder that all executors share."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.session import checkpoint_dir
-
-
-def stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """Write ``df`` to a new folder and read it back; returns the table and its folder.
-
-    A written table survives lost executors and cuts the lineage of what follows.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), path
+from registrar.session import stored
 
 
 def remove(spark, path: str) -> None:

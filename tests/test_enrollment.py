@@ -290,6 +290,22 @@ def crowd(spark, students: int):
     return v.snapshot, spark.createDataFrame(rows, "request_id long, seq long, student_id long, section_id long")
 
 
+def test_rounds_leave_settled_requests_behind(spark, monkeypatch):
+    snap, requests = crowd(spark, 8)
+    sizes, keep = [], E.stored
+
+    def stored(df, name):
+        table, path = keep(df, name)
+        if name == "round":
+            sizes.append(table.count())
+        return table, path
+
+    monkeypatch.setattr(E, "stored", stored)
+    got = {r.request_id: r.verdict for r in E.enroll_batch(snap, requests).verdicts.collect()}
+    assert got == {1: "SUCCESS", **dict.fromkeys(range(2, 9), "COURSE_IS_FULL")}
+    assert sizes == [8, 7]
+
+
 def joins(df) -> int:
     return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
 
