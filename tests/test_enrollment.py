@@ -306,6 +306,13 @@ def test_rounds_leave_settled_requests_behind(spark, monkeypatch):
     assert sizes == [8, 7]
 
 
+def test_seats_are_ranked_from_requests_judged_once(spark):
+    snap, requests = crowd(spark, 3)
+    seats = E.allocate_seats(snap, requests)
+    assert {r.request_id: (r.rank, r.granted, r.seats_left) for r in seats.collect()} == {1: (1, True, 0), 2: (2, False, 0), 3: (3, False, 0)}
+    assert seats.inputFiles() and all("/eligible-" in name for name in seats.inputFiles())
+
+
 def joins(df) -> int:
     return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
 
