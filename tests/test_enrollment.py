@@ -319,3 +319,7 @@ def joins(df) -> int:
 
 def test_clash_names_meet_student_and_section_once(spark):
     assert joins(S.conflict_course_names(*crowd(spark, 3))) <= 6
+
+
+def test_verdicts_meet_student_and_section_once(spark):
+    assert joins(E.enrollment_verdicts(*crowd(spark, 3))) <= 7
