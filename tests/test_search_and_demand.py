@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from registrar.operators import reports, search, text_index
+from registrar.operators import pairing, reports, search, text_index
 from registrar.operators.snapshot import Validation
 from registrar.sources.exports import SCHEMAS
 from tests import builders as b
@@ -95,6 +95,16 @@ def test_looked_up_sections_equal_a_full_comparison(spark, data_dir, filter_name
     assert not want.isEmpty() and want.exceptAll(found).isEmpty() and found.exceptAll(want).isEmpty()
 
 
+@pytest.mark.parametrize("flag", ["ignore_full"])
+def test_requests_for_one_term_are_answered_by_many_tasks(spark, school, monkeypatch, flag):
+    monkeypatch.setattr(pairing, "PAIRS", 64)
+    monkeypatch.setattr(pairing, "RIGHT", 8)
+    rows = spark.createDataFrame([request(i, **{flag: True}) for i in range(200)], b.SCHEMAS["search_requests"])
+    found = getattr(search, f"search_{flag}")(school, rows)
+    assert found.count() == 1000
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_text_index_equals_plain_comparison(spark):
     rng = random.Random(2)
     values = [""] + ["".join(rng.choices("ab%é数", k=rng.randint(1, 9))) for _ in range(150)]
