@@ -95,7 +95,7 @@ def test_looked_up_sections_equal_a_full_comparison(spark, data_dir, filter_name
     assert not want.isEmpty() and want.exceptAll(found).isEmpty() and found.exceptAll(want).isEmpty()
 
 
-@pytest.mark.parametrize("flag", ["ignore_full", "ignore_missing_prerequisites"])
+@pytest.mark.parametrize("flag", ["ignore_full", "ignore_passed", "ignore_missing_prerequisites"])
 def test_requests_for_one_term_are_answered_by_many_tasks(spark, school, monkeypatch, flag):
     monkeypatch.setattr(pairing, "PAIRS", 64)
     monkeypatch.setattr(pairing, "RIGHT", 8)
