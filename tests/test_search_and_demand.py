@@ -95,13 +95,13 @@ def test_looked_up_sections_equal_a_full_comparison(spark, data_dir, filter_name
     assert not want.isEmpty() and want.exceptAll(found).isEmpty() and found.exceptAll(want).isEmpty()
 
 
-@pytest.mark.parametrize("flag", ["ignore_full", "ignore_passed", "ignore_missing_prerequisites"])
+@pytest.mark.parametrize("flag", ["ignore_full", "ignore_passed", "ignore_missing_prerequisites", "ignore_conflict"])
 def test_requests_for_one_term_are_answered_by_many_tasks(spark, school, monkeypatch, flag):
     monkeypatch.setattr(pairing, "PAIRS", 64)
     monkeypatch.setattr(pairing, "RIGHT", 8)
     rows = spark.createDataFrame([request(i, **{flag: True}) for i in range(200)], b.SCHEMAS["search_requests"])
     found = getattr(search, f"search_{flag}")(school, rows)
-    assert found.count() == 1000
+    assert found.count() == (800 if flag == "ignore_conflict" else 1000)
     assert found.select(F.spark_partition_id()).distinct().count() > 4
 
 
