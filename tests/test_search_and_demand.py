@@ -105,6 +105,16 @@ def test_requests_for_one_term_are_answered_by_many_tasks(spark, school, monkeyp
     assert found.select(F.spark_partition_id()).distinct().count() > 4
 
 
+@pytest.mark.parametrize(("filter_name", "argument", "sections"), [("search_by_class_slot", {"class_time": 1}, 3), ("search_by_course_id", {"cid": "1"}, 6)])
+def test_requests_that_ask_the_same_are_answered_by_many_tasks(spark, school, monkeypatch, filter_name, argument, sections):
+    monkeypatch.setattr(pairing, "PAIRS", 64)
+    monkeypatch.setattr(pairing, "RIGHT", 8)
+    rows = spark.createDataFrame([request(i, **argument) for i in range(200)], b.SCHEMAS["search_requests"])
+    found = getattr(search, filter_name)(school, rows)
+    assert found.count() == 200 * sections
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_text_index_equals_plain_comparison(spark):
     rng = random.Random(2)
     values = [""] + ["".join(rng.choices("ab%é数", k=rng.randint(1, 9))) for _ in range(150)]
