@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from registrar.operators import enrollment as E
 from registrar.operators import grades as G
+from registrar.operators import registration_log as RL
 from registrar.operators import schedule as S
 from registrar.operators.snapshot import Validation
 from registrar.plans import queries as jobs
@@ -306,6 +307,29 @@ def test_rounds_leave_settled_requests_behind(spark, monkeypatch):
     assert sizes == [8, 7]
 
 
+def test_replay_repeats_only_students_whom_new_limits_concern(spark, monkeypatch):
+    # The one seat of 10 goes to student 2, as the request before it clashes with a section held.
+    # Student 3 asks for a section with room.
+    v = validation(spark, courses=[course("CX", "Course X"), course("CY", "Course Y"), course("CZ", "Course Z")],
+                   course_sections=[section(10, "CX", 1, total=1), section(20, "CY", 1), section(30, "CZ", 1)],
+                   section_classes=[klass(100, 10, "MONDAY", 3, 4), klass(200, 20, "MONDAY", 4, 5), klass(300, 30, "FRIDAY", 1, 2)],
+                   users=[(900, "people.Instructor", "Alan,Turing", None, None), *map(student, range(1, 4))], student_grades=[(1, 20, None)])
+    log = spark.createDataFrame([(1, 1, 1, 10, "ENROLL", None), (2, 2, 2, 10, "ENROLL", None), (3, 3, 3, 30, "ENROLL", None)],
+                                "request_id long, seq long, student_id long, section_id long, action string, grade string")
+    sizes, keep = [], RL.stored
+
+    def stored(df, name):
+        table, path = keep(df, name)
+        if name == "replayed":
+            sizes.append(table.count())
+        return table, path
+
+    monkeypatch.setattr(RL, "stored", stored)
+    got = {r.request_id: r.status for r in RL.replay(v.snapshot, log).collect()}
+    assert got == {1: "COURSE_CONFLICT_FOUND", 2: "SUCCESS", 3: "SUCCESS"}
+    assert sizes == [3, 1]
+
+
 def test_seats_are_ranked_from_requests_judged_once(spark):
     snap, requests = crowd(spark, 3)
     seats = E.allocate_seats(snap, requests)
