@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from registrar.operators import pairing, reports, search, text_index
+from registrar.operators import pairing, reports, search, slot_blocks, text_index
 from registrar.operators.snapshot import Validation
 from registrar.sources.exports import SCHEMAS
 from tests import builders as b
@@ -115,6 +115,16 @@ def test_requests_that_ask_the_same_are_answered_by_many_tasks(spark, school, mo
     assert found.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_sections_found_at_a_slot_stay_together(spark):
+    """What is asked gives one row, however many sections are found, and none for terms where it isn't asked."""
+    meetings = [(1, 1, 2, "Lab 7"), (3, 5, 6, None)]
+    sections = spark.createDataFrame([(i % 2, i, meetings) for i in range(100)], "semester_id int, section_id long, meetings array<struct<day:int,class_begin:int,class_end:int,location:string>>")
+    asked = [(1, None, None), (None, 6, None), (None, None, ["Hall", None, "b 7"]), (None, None, [""]), (3, None, ["Lab"]), (1, 5, None)]
+    found = slot_blocks.meeting(spark.createDataFrame([(1, a) for a in asked], f"semester_id int, asked {slot_blocks.ASKED}"), sections).collect()
+    assert sorted(map(str, (tuple(r.asked) for r in found))) == sorted(map(str, asked[:4]))
+    assert all(r.semester_id == 1 and sorted(r.section_id) == list(range(1, 100, 2)) for r in found)
+
+
 def test_text_index_equals_plain_comparison(spark):
     rng = random.Random(2)
     values = [""] + ["".join(rng.choices("ab%é数", k=rng.randint(1, 9))) for _ in range(150)]
