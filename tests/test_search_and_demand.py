@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from registrar.operators import pairing, reports, search, slot_blocks, text_index
+from registrar.operators import pairing, prerequisites, reports, search, slot_blocks, text_index
 from registrar.operators.snapshot import Validation
 from registrar.sources.exports import SCHEMAS
 from tests import builders as b
@@ -160,6 +160,24 @@ def test_expected_demand_equals_a_plain_count(spark, data_dir):
     assert {tuple(r) for r in reports.expected_demand(snap).collect()} == want
 
 
+def test_only_trees_of_compulsory_courses_are_evaluated(spark, monkeypatch):
+    """Both majors' students passed P1, which three courses name; each major has one of them as compulsory."""
+    snap = b.validation(
+        spark, majors=[(1, "M", 1), (2, "N", 1)], courses=[b.course("P1", "Past"), *(b.course(f"N{i}", f"Next {i}", b.leaf("P1")) for i in range(3))],
+        major_courses=[(1, "N1", "COMPULSORY"), (2, "N2", "COMPULSORY"), (2, "N1", "ELECTIVE")], users=[b.instructor(900), b.student(1), b.student(2, major=2)],
+        course_sections=[b.section(10, "P1", 1)], section_classes=[], student_grades=[(1, 10, "80"), (2, 10, "90")]).snapshot
+    asked, evaluate = [], prerequisites.evaluate
+
+    def recorded(questions, *rest):
+        asked.extend(map(tuple, questions.collect()))
+        return evaluate(questions, *rest)
+
+    for module in (reports, prerequisites):
+        monkeypatch.setattr(module, "evaluate", recorded, raising=False)
+    assert sorted(map(tuple, reports.expected_demand(snap).collect())) == [("N1", 1, 0, 1), ("N2", 1, 0, 1)]
+    assert sorted(asked) == [(1, "N1"), (2, "N2")]
+
+
 def test_unmet_demand_counts_students_once(spark, school):
     rng = random.Random(1)
     rows = [(1, rng.choice([11, 20]), "COURSE_IS_FULL") for _ in range(5)] + [(1, 50, "COURSE_IS_FULL"), (1, 51, "SUCCESS"), (1, 30, "ALREADY_PASSED"), (77, 30, "UNKNOWN_ERROR"), (1, 999, "COURSE_NOT_FOUND")]
