@@ -52,17 +52,22 @@ def settle(courses: dict[str, list[tuple[str, str]]], known: dict[str, int]) ->
 
 
 def semesters_to_course(snap: Snapshot) -> DataFrame:
-    """Fewest semesters in which a new student can pass each course: (course_id, semesters).
+    """Fewest semesters in which a new student can pass each course: (course_id, semesters)."""
+    return semesters_of(snap.course, snap.prerequisite)
+
+
+def semesters_of(course: DataFrame, prerequisite: DataFrame) -> DataFrame:
+    """``semesters_to_course`` from the two tables that it needs.
 
     Courses are cut into blocks of neighbouring ids.  In a round each block settles all it can from the
     values found so far, so a chain within a block takes one round, whatever its length, and only
     references between blocks take more.  Settled courses are not looked at again; a round reads the values
     of the courses that open ones name.
     """
-    checkpoint_dir(snap.spark)
-    tokens = snap.prerequisite.groupBy("course_id").agg(
+    checkpoint_dir(course.sparkSession)
+    tokens = prerequisite.groupBy("course_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "op", "prerequisite_id"))).alias("tokens"))
-    rows = ordered.numbered(snap.course.select(F.col("id").alias("course_id")).join(tokens, "course_id", "left"), "course_id")
+    rows = ordered.numbered(course.select(F.col("id").alias("course_id")).join(tokens, "course_id", "left"), "course_id")
     open_ = rows.select("course_id", "tokens", F.floor(F.col("index") / BLOCK).alias("block"), F.lit(None).cast("int").alias("semesters"))
     done, left = None, open_.count()
 

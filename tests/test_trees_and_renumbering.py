@@ -8,7 +8,7 @@ import pytest
 from registrar.functions import trees
 from registrar.operators import curriculum, ordered
 from registrar.operators import prerequisites as P
-from registrar.plans import importing
+from registrar.plans import importing, queries
 from registrar.sources.snapshot_io import read_snapshot, write_snapshot
 from tests import builders as b
 
@@ -24,6 +24,13 @@ def test_parse_refuses_what_is_not_json(text):
         trees.parse(text)
 
 
+def test_the_way_to_a_course_needs_no_other_table(spark, monkeypatch):
+    v = b.validation(spark, courses=[b.course("A", "First"), b.course("B", "Second", b.leaf("A"))])
+    monkeypatch.setattr(queries, "_v", lambda *_: v)
+    assert sorted(map(tuple, queries.semesters_to_course(spark, "").collect())) == [("A", 1), ("B", 2)]
+    assert not {"sections", "classes", "students", "enrollments", "clean_enrollment"} & set(vars(v))
+
+
 def test_trees_of_any_depth(spark):
     deep = b.leaf("B")
     for i in range(6000):
