@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from registrar.functions import calendar, grades, names, weeks
+from registrar.operators.validate import load_enrollments
 
 
 def test_grade_kinds_and_codes(spark):
@@ -77,3 +78,17 @@ def test_teaching_week(spark):
     out = [r.w for r in df.select(
         calendar.teaching_week(F.col("d"), F.lit(dt.date(2024, 9, 2))).alias("w")).collect()]
     assert out == [1, 2]
+
+
+def test_best_grade_of_a_pair_is_found_without_sorting(spark, capsys):
+    texts = ["75", "075", "100", "9", None]
+    rows = spark.createDataFrame([(1, 10, t) for t in texts] + [(2, 10, "075"), (2, 10, "75"), (3, 20, "FAIL"), (3, 20, "PASS"), (3, 20, None)],
+                                 "student_id long, section_id long, grade string")
+    students = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    sections = spark.createDataFrame([(10, "A"), (20, "B")], "id long, course_id string")
+    courses = spark.createDataFrame([("A", False), ("B", True)], "id string, is_pf_grading boolean")
+    judged = load_enrollments(rows, students, sections, courses)
+    assert {(r.student_id, r.grade) for r in judged.collect() if r.status == "OK"} == {(1, "100"), (2, "75"), (3, "PASS")}
+    capsys.readouterr()
+    judged.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
